@@ -53,4 +53,4 @@ def word_of(position: Column) -> Column:
 
 
 def mask_of(position: Column) -> Column:
-    return F.shiftleft(F.lit(1).cast("long"), F.pmod(position, F.lit(WORD_BITS)).cast("int"))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(position, F.lit(WORD_BITS)).cast("int"))

@@ -29,7 +29,7 @@ def stamp_timestamp(stamp: Column) -> Column:
     """UTC TIMESTAMP of a time field, or null unless it starts with a valid
     ``yyyy-MM-dd[ T]HH:mm:ss``."""
     shaped = F.coalesce(stamp.rlike(STAMP_PREFIX), F.lit(False))
-    day = F.try_to_date(F.substring(stamp, 1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(stamp, 1, 10), "yyyy-MM-dd")
     hour = F.substring(stamp, 12, 2).try_cast("int")
     minute = F.substring(stamp, 15, 2).try_cast("int")
     second = F.substring(stamp, 18, 2).try_cast("int")
