@@ -47,14 +47,28 @@ def running_visit_state(probes: DataFrame, history: DataFrame | None = None, wit
     the probe's own time, which may precede ``first_ts``.  ``is_new`` is true
     from the pair's inserting probe on, for the rest of that visit; without a
     history every pair's first-arrived probe inserts it.
+
+    The probes are shuffled once, by pair: the pair-level window (first
+    arrival), the history lookup and the visit-level windows all reuse that
+    partitioning.
     """
     p = with_visit_date(probes)
     if with_new_flag:
-        ins = inserting_probes(p, history)
-        p = p.join(ins, PAIR, "left")
-        is_new = F.coalesce(
-            (F.col("visit_date") == utc_date(F.col("_ins.ts"))) & (_arrival_key() >= F.col("_ins")),
-            F.lit(False),
+        p = p.withColumn("_ins", F.min(_arrival_key()).over(Window.partitionBy(*PAIR)))
+        inserts = F.lit(True)
+        if history is not None:
+            stored = (
+                history.where(F.col("sensor_id").isNotNull() & F.col("device_id").isNotNull())
+                .select(*PAIR)
+                .distinct()
+                .withColumn("_stored", F.lit(True))
+            )
+            p = p.join(stored, PAIR, "left")
+            inserts = F.col("_stored").isNull()
+        is_new = (
+            inserts
+            & (F.col("visit_date") == utc_date(F.col("_ins.ts")))
+            & (_arrival_key() >= F.col("_ins"))
         )
     else:
         is_new = F.lit(None).cast("boolean")

@@ -2,18 +2,21 @@
 
 Updates touch only the date partitions of the incoming rows: the stored rows
 of those dates are combined with the incoming rows (upsert or high-water
-merge), computed into the checkpoint folder, and written back with dynamic
-partition overwrite.  Every other partition stays as it is.  Both updates are
+merge), written to a staging folder beside the table (which cuts the lineage
+to the files about to be replaced), and written back with dynamic partition
+overwrite.  Every other partition stays as it is.  Both updates are
 idempotent, so a retried batch leaves the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from probeflow import schemas
 from probeflow.operators import merge
-from probeflow.sinks.tables import create_table, materialize, replace_partitions
+from probeflow.sinks.tables import create_table, replace_partitions
 
 DATE = "visit_date"
 
@@ -42,7 +45,9 @@ class ReportTable:
         incoming = incoming.select(*self.columns)
         dates = incoming.select(DATE).distinct()
         stored = self.read().join(dates, [DATE], "left_semi")
-        new_partitions = materialize(combine(stored, incoming, self.keys, self.measures))
+        staging = f"{self.path}_staging/{uuid.uuid4().hex}"
+        combine(stored, incoming, self.keys, self.measures).select(*self.columns).write.parquet(staging)
+        new_partitions = self.spark.read.schema(self.schema).parquet(staging)
         replace_partitions(new_partitions.select(*self.columns), self.path, (DATE,))
 
     def upsert(self, incoming: DataFrame) -> None:
