@@ -1,0 +1,30 @@
+"""Late-data rule of an event-time watermark, stated over explicit micro-batches.
+
+A stream whose watermark trails the newest event time by ``delay`` drops, in
+each micro-batch, the probes at or before the watermark computed from all
+earlier micro-batches (the first micro-batch has none).  Given the
+micro-batch of every probe, this operator returns the probes such a stream
+keeps, so a replay of an archived feed can be checked or recomputed in batch.
+
+The per-micro-batch maxima are one row per micro-batch, bounded by the length
+of the replayed period, not by the number of probes; their running maximum is
+the only unpartitioned step.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def kept_by_watermark(probes: DataFrame, delay_seconds: int, batch_col: str = "batch_id") -> DataFrame:
+    """``probes`` without those at or before their micro-batch's watermark."""
+    per_batch = probes.groupBy(batch_col).agg(F.max(F.unix_micros("ts")).alias("_batch_max"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(
+        batch_col, (F.max("_batch_max").over(earlier) - F.lit(delay_seconds * 1_000_000)).alias("_watermark")
+    )
+    kept = probes.join(marks, [batch_col], "inner").where(
+        F.col("_watermark").isNull() | (F.unix_micros("ts") > F.col("_watermark"))
+    )
+    return kept.drop("_watermark")

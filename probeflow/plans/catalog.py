@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from probeflow.plans import archive, events, feed, merges, sketch
+from probeflow.plans import archive, events, feed, merges, sketch, streams
 
 JOBS = {
     "parse_probes": feed.parse_probes,
@@ -52,4 +52,13 @@ JOBS = {
     "bloom_accuracy": sketch.bloom_accuracy,
     "new_returning_prefilter": sketch.new_returning_prefilter,
     "new_returning_approximate": sketch.new_returning_approximate,
+    "stream_parse_probes": streams.stream_parse_probes,
+    "stream_daily_visits": streams.stream_daily_visits,
+    "stream_daily_traffic": streams.stream_daily_traffic,
+    "stream_hourly_traffic": streams.stream_hourly_traffic,
+    "stream_daily_dwell": streams.stream_daily_dwell,
+    "stream_restart": streams.stream_restart,
+    "stream_new_returning": streams.stream_new_returning,
+    "stream_late_data": streams.stream_late_data,
+    "stream_late_hourly": streams.stream_late_hourly,
 }

@@ -68,6 +68,16 @@ VISITS = _schema(
     ("last_ts", TimestampType()),
 )
 
+HOURLY_VISITS = _schema(
+    ("sensor_id", StringType()),
+    ("visit_date", DateType()),
+    ("visit_hour", IntegerType()),
+    ("device_id", StringType()),
+    ("probe_count", LongType()),
+    ("first_ts", TimestampType()),
+    ("last_ts", TimestampType()),
+)
+
 TRAFFIC_REPORT = _schema(
     ("sensor_id", StringType()),
     ("visit_date", DateType()),
