@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from probeflow.plans import archive, events, feed, merges, sketch, streams
+from probeflow.plans import archive, delivery, events, feed, merges, sketch, streams
 
 JOBS = {
     "parse_probes": feed.parse_probes,
@@ -61,4 +61,6 @@ JOBS = {
     "stream_new_returning": streams.stream_new_returning,
     "stream_late_data": streams.stream_late_data,
     "stream_late_hourly": streams.stream_late_hourly,
+    "jdbc_report_sink": delivery.jdbc_report_sink,
+    "backfill_reports": delivery.backfill_reports,
 }
