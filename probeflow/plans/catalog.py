@@ -61,6 +61,8 @@ JOBS = {
     "stream_new_returning": streams.stream_new_returning,
     "stream_late_data": streams.stream_late_data,
     "stream_late_hourly": streams.stream_late_hourly,
+    "stream_peak_daily_dwell": streams.stream_peak_daily_dwell,
+    "stream_peak_new_returning": streams.stream_peak_new_returning,
     "jdbc_report_sink": delivery.jdbc_report_sink,
     "backfill_reports": delivery.backfill_reports,
 }

@@ -133,3 +133,27 @@ def stream_late_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     probes = Tables(spark, tables_dir).feed_probes()
     return reports.hourly_traffic(visits.hourly_visits(late.kept_by_watermark(probes, HOUR_SECONDS)))
+
+
+def stream_peak_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dwell job as originally written, live: arrival-order state per
+    visit, per-batch values folded into the report by the high-water rule."""
+    from probeflow.streaming.peaks import ArrivalStateStream
+
+    t = Tables(spark, tables_dir)
+    job = ArrivalStateStream(spark, run_dir(spark, "stream_peak_daily_dwell"), "dwell_report")
+    _run(job.start(_feed(t), available_now=True))
+    return job.report.read()
+
+
+def stream_peak_new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The new-versus-returning entry point as originally written, live; each
+    pair's inserting probe is appended to the device history once."""
+    from probeflow.streaming.peaks import ArrivalStateStream
+
+    t = Tables(spark, tables_dir)
+    root = run_dir(spark, "stream_peak_new_returning")
+    store = DeviceHistoryStore(spark, root + "/device_history", t.device_history()).create()
+    job = ArrivalStateStream(spark, root, "newold_report", history=store)
+    _run(job.start(_feed(t), available_now=True))
+    return job.report.read()

@@ -161,3 +161,34 @@ def test_feed_parser_writes_each_line_once(spark):
     probes, rejects = jobs.read_parsed_output(spark, root + "/out")
     assert probes.count() == 16 and rejects.count() == 2
     assert probes.select("seq").distinct().count() == 16
+
+
+def test_arrival_state_stream_continues_across_micro_batches(spark):
+    from probeflow.streaming.peaks import ArrivalStateStream
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    feed = os.path.join(root, "feed")
+    os.makedirs(feed)
+    rows = lines_from_probes()[:16]
+    for b in range(5):
+        land(feed, f"batch{b}.parquet", [r for r in rows if r[1] == b])
+    history = spark.createDataFrame(
+        [("A", "d2", dt.datetime(2017, 3, 1, 8, tzinfo=dt.timezone.utc)), ("B", "d3", dt.datetime(2017, 3, 2, 9, tzinfo=dt.timezone.utc))],
+        "sensor_id string, device_id string, first_seen timestamp",
+    )
+    dwell_job = ArrivalStateStream(spark, root + "/dwell", "dwell_report")
+    run(dwell_job.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
+    assert as_dict(dwell_job.report.read(), ["sensor_id", "visit_date"], ["footfall", "in_store", "avg_dwell_minutes"]) == {
+        ("A", "2017-03-07"): (2, 2, 10),
+        ("A", "2017-03-08"): (0, 0, 0),
+        ("B", "2017-03-07"): (1, 0, 9),
+    }
+    store = DeviceHistoryStore(spark, root + "/history", history).create()
+    nr_job = ArrivalStateStream(spark, root + "/nr", "newold_report", history=store)
+    run(nr_job.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
+    assert as_dict(nr_job.report.read(), ["sensor_id", "visit_date"], ["new_devices", "returning_devices"]) == {
+        ("A", "2017-03-07"): (3, 1),
+        ("A", "2017-03-08"): (1, 1),
+        ("B", "2017-03-07"): (1, 0),
+    }
+    assert store.appended().count() == 6
