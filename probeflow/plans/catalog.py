@@ -63,6 +63,7 @@ JOBS = {
     "stream_late_hourly": streams.stream_late_hourly,
     "stream_peak_daily_dwell": streams.stream_peak_daily_dwell,
     "stream_peak_new_returning": streams.stream_peak_new_returning,
+    "stream_bloom_update": streams.stream_bloom_update,
     "jdbc_report_sink": delivery.jdbc_report_sink,
     "backfill_reports": delivery.backfill_reports,
 }

@@ -157,3 +157,15 @@ def stream_peak_new_returning(spark: SparkSession, tables_dir: str) -> DataFrame
     job = ArrivalStateStream(spark, root, "newold_report", history=store)
     _run(job.start(_feed(t), available_now=True))
     return job.report.read()
+
+
+def stream_bloom_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history sketch kept current during the feed stream: built from the
+    stored history at start, each micro-batch's pairs ORed in.  Returns the
+    final sketch ``(word, bits)``."""
+    from probeflow.streaming.sketch import SketchStream
+
+    t = Tables(spark, tables_dir)
+    job = SketchStream(spark, run_dir(spark, "stream_bloom_update"), t.device_history())
+    _run(job.start(_feed(t), available_now=True))
+    return job.read()

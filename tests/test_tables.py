@@ -56,3 +56,17 @@ def test_sensor_day_summary_laws(spark):
     for r in rows:
         assert r.in_store <= r.footfall <= r.unique_devices <= r.probe_count
         assert r.new_devices + r.returning_devices == r.unique_devices
+
+
+def test_stream_bloom_update_finds_every_seen_pair(spark):
+    from probeflow.operators import bloom
+    from probeflow.plans import streams
+    from probeflow.plans.common import Tables
+
+    tables = Tables(spark, _dir("sf0.001"))
+    sketch = streams.stream_bloom_update(spark, _dir("sf0.001"))
+    assert sketch.count() <= bloom.DEFAULT_SPEC.num_words
+    seen = tables.feed_probes().select("sensor_id", "device_id").distinct()
+    stored = tables.device_history().where("sensor_id IS NOT NULL AND device_id IS NOT NULL").select("sensor_id", "device_id")
+    both = seen.unionByName(stored).distinct()
+    assert bloom.sketch_contains(both, sketch).where("NOT maybe_known").count() == 0
