@@ -25,16 +25,47 @@ def split_fields(value) -> Column:
     return F.split(v, FIELD_SEPARATOR, -1)
 
 
-def stamp_timestamp(stamp: Column) -> Column:
-    """UTC TIMESTAMP of a time field, or null unless it starts with a valid
-    ``yyyy-MM-dd[ T]HH:mm:ss``."""
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
+def _stamp_parts(stamp: Column):
     shaped = F.coalesce(stamp.rlike(STAMP_PREFIX), F.lit(False))
-    day = F.try_to_date(F.substring(stamp, 1, 10), "yyyy-MM-dd")
+    year = F.substring(stamp, 1, 4).try_cast("int")
+    month = F.substring(stamp, 6, 2).try_cast("int")
+    day = F.substring(stamp, 9, 2).try_cast("int")
     hour = F.substring(stamp, 12, 2).try_cast("int")
     minute = F.substring(stamp, 15, 2).try_cast("int")
     second = F.substring(stamp, 18, 2).try_cast("int")
-    clock_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(shaped & day.isNotNull() & clock_ok, utc_timestamp_from_parts(day, hour, minute, second))
+    valid = (
+        shaped
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= _days_in_month(year, month))
+        & (hour <= 23)
+        & (minute <= 59)
+        & (second <= 59)
+    )
+    return valid, (year, month, day, hour, minute, second)
+
+
+def stamp_is_valid(stamp: Column) -> Column:
+    """Whether a time field starts with a valid ``yyyy-MM-dd[ T]HH:mm:ss``.
+    Validation is integer arithmetic on the fixed positions (calendar months,
+    leap years, 00-23 hours, 00-59 minutes and seconds), with no date-format
+    parsing per line."""
+    return _stamp_parts(stamp)[0]
+
+
+def stamp_timestamp(stamp: Column) -> Column:
+    """UTC TIMESTAMP of a time field, or null unless :func:`stamp_is_valid`."""
+    valid, (year, month, day, hour, minute, second) = _stamp_parts(stamp)
+    return F.when(valid, utc_timestamp_from_parts(F.make_date(year, month, day), hour, minute, second))
 
 
 def signal_strength(field: Column) -> Column:

@@ -11,7 +11,7 @@ on exactly one side.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeflow.functions.lines import signal_strength, split_fields, stamp_timestamp
+from probeflow.functions.lines import signal_strength, split_fields, stamp_is_valid, stamp_timestamp
 
 PROBE_COLUMNS = ["seq", "batch_id", "sensor_id", "ts", "device_id", "rssi"]
 REJECT_COLUMNS = ["seq", "batch_id", "value"]
@@ -32,7 +32,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (F.size(fields) >= 3)
         & (F.length(sensor) > 0)
         & (F.length(device) > 0)
-        & ts.isNotNull()
+        & stamp_is_valid(stamp)
     )
     return lines.select(
         "*",
