@@ -16,11 +16,15 @@ WORK_SUBDIR = "probeflow"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin UTC and the runtime re-planning settings the jobs rely on."""
+    """Pin UTC, runtime re-planning and the code-generation limit the jobs rely on."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # The line parser compiles to large generated methods; above HotSpot's
+    # 8000-byte limit they would run interpreted, so fall back to per-operator
+    # code generation for such subtrees instead.
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 
 
