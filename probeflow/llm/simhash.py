@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow.llm.components import connected_components
-from probeflow.llm.text import map_texts, saved, text_bytes
+from probeflow.llm.text import map_texts, saved, text_bytes, whole_groups
 from probeflow.sources import table_path
 
 #: Buckets up to this size are compared directly; also the queries searched at a time.
@@ -144,30 +144,12 @@ def gray_rank(prints: np.ndarray) -> np.ndarray:
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Links that join the components of each bucket; ``batches`` are sorted by bucket."""
-    held: list[np.ndarray] = []
-
-    def found(rows: np.ndarray) -> pa.RecordBatch:
-        prints = rows[:, 2].view(np.uint64)
-        number = np.cumsum((np.diff(rows[:, :2], axis=0, prepend=rows[:1, :2]) != 0).any(1))
-        order = np.lexsort((gray_rank(prints), number))
-        node, label = rows[order, 3], linked(number[order], np.ascontiguousarray(prints[order]), distance)
+    for table, bucket in whole_groups(batches, 2):
+        prints, node = (table[name].to_numpy() for name in ("fingerprint", "node"))
+        order = np.lexsort((gray_rank(prints.view(np.uint64)), bucket))
+        node, label = node[order], linked(bucket[order], prints[order].view(np.uint64), distance)
         own = label != np.arange(len(label))
-        return pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[label[own]])], ["a", "b"])
-
-    for batch in batches:
-        rows = np.stack([x.to_numpy(zero_copy_only=False) for x in batch.columns], 1)
-        if not len(rows):
-            continue
-        if held and (held[-1][-1, :2] == rows[-1, :2]).all():
-            held.append(rows)
-            continue
-        cut = int(np.flatnonzero((rows[:, :2] != rows[-1, :2]).any(1)).max(initial=-1)) + 1
-        done = np.concatenate([*held, rows[:cut]])
-        if len(done):
-            yield found(done)
-        held = [rows[cut:]]
-    if held:
-        yield found(np.concatenate(held))
+        yield pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[label[own]])], ["a", "b"])
 
 
 def near_duplicates(

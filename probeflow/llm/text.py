@@ -142,6 +142,43 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Join sorted batches so that rows equal in the first ``keys`` columns (of numbers) stay together.
+
+    Gives each table with the number of every row's group.
+    """
+
+    def same(table: pa.Table | pa.RecordBatch, row: int) -> np.ndarray:
+        equal = np.ones(table.num_rows, bool)
+        for column in table.columns[:keys]:
+            value = column[row]
+            equal &= np.asarray(pc.fill_null(pc.equal(column, value), False) if value.is_valid else pc.is_null(column))
+        return equal
+
+    def numbered(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        change = np.zeros(table.num_rows, bool)
+        for column in table.columns[:keys]:
+            for values in (pc.fill_null(column, 0), pc.is_null(column)):
+                values = values.to_numpy()
+                change[1:] |= values[1:] != values[:-1]
+        return table, np.cumsum(change)
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cut = int(np.count_nonzero(~same(batch, batch.num_rows - 1)))
+        if held and (cut or not same(pa.Table.from_batches([held[-1].slice(0, 1), batch]), 0)[-1]):
+            yield numbered([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield numbered([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield numbered(held)
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to the cluster's shared folder and read it back.
 
