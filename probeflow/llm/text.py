@@ -116,6 +116,7 @@ def map_texts(
     added: str,
     function: Callable[[pa.Array], list[pa.Array]],
     keep: list[str] | None = None,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add columns (``added``, a DDL schema) computed from whole slices of texts.
 
@@ -132,7 +133,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, first = batch.column(batch.num_columns - 1), 0
-            for part in slices(texts):
+            for part in slices(texts, size):
                 rows = batch.slice(first, len(part))
                 first += len(part)
                 made = [x.cast(f.type) for x, f in zip(function(part), list(arrow)[len(passed) :])]
