@@ -86,7 +86,7 @@ def mix(
     ends = ranges.withColumn("so_far", so_far).alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source"))
     cut = F.struct("r.__range", (F.col("so_far") - F.col("size")).alias("before"))
     ends = ends.groupBy("t.source", "source_size", "target", "whole", "rest").agg(F.min(F.when(F.col("so_far") >= F.col("rest"), cut)).alias("cut"))
-    ends = ends.select(F.col("source").alias("__s"), "source_size", "target", "whole", "rest", "cut")
+    ends = saved(ends.select(F.col("source").alias("__s"), "source_size", "target", "whole", "rest", "cut"), "mix")
 
     joined = keyed.join(ends, F.expr("__source <=> __s"))
     at_cut = F.col("__range") == F.col("cut.__range")
