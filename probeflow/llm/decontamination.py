@@ -203,7 +203,7 @@ def find_benchmark_passages(
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         sought = docs.sparkSession.sparkContext.broadcast(phrases([tuple(r) for r in part.collect()], window))
         last = block == blocks - 1
-        out = _mark(out, text, sought, f"__{block}", kept + [f"__{b}" for b in range(block)] + ([] if last else [text]))
+        out = _mark(out, text, sought, f"__{block}", kept + [f"__{b}" for b in range(block)] + ([] if last or text in kept else [text]))
     spans = _merged(F.array_sort(F.concat(*[F.col(f"__{b}.spans") for b in range(blocks)])))
     return out.select(
         *[F.col(f"`{c}`") for c in kept],

@@ -162,11 +162,13 @@ def learn(docs: DataFrame, known: Vocabulary, text: str = "text") -> recurrent.W
     return weights
 
 
-SUMS = "row bigint, n_tokens bigint, n_known bigint, known_log double, n_rare bigint, rare_log double, model_log double, others array<bigint>"
+SUMS = (
+    "__row bigint, n_tokens bigint, n_known bigint, __known_log double, __n_rare bigint, __rare_log double, __model_log double, __others array<bigint>"
+)
 
 
 def _sums(docs: DataFrame, known: Vocabulary, weights: recurrent.Weights, text: str, keep: list[str]) -> DataFrame:
-    """What each text's scores are made of; ``others`` are its words that only the counts table may know."""
+    """What each text's scores are made of; ``__others`` are its words that only the counts table may know."""
     context = docs.sparkSession.sparkContext
     words, sent = context.broadcast(known), context.broadcast(weights)
     number = iter(range(1 << 62))
@@ -184,7 +186,7 @@ def _sums(docs: DataFrame, known: Vocabulary, weights: recurrent.Weights, text:
         return [
             pa.array([first + next(number) for _ in range(rows)], pa.int64()),
             pa.array(size),
-            pa.array(np.bincount(row[found], minlength=rows)),
+            pa.array(np.bincount(row[found & (known.count[at] > 0)], minlength=rows)),
             pa.array(np.bincount(row, log, rows)),
             pa.array(np.bincount(row[rare | ~found], minlength=rows)),
             pa.array(np.bincount(row[rare], log[rare], rows)),
@@ -209,23 +211,23 @@ def log_likelihoods(docs: DataFrame, training: DataFrame, text: str = "text", ke
     weights = learn(training, known, text)
     sums = saved(_sums(docs, known, weights, text, keep or docs.columns), "scores")
 
-    found = sums.select("row", F.explode("others").alias("hash")).groupBy("hash", "row").agg(F.count("*").alias("times"))
+    found = sums.select("__row", F.explode("__others").alias("hash")).groupBy("hash", "__row").agg(F.count("*").alias("times"))
     seen = F.coalesce("n", F.lit(0))
-    found = found.join(counts, "hash", "left").groupBy("row").agg(
-        F.sum("times").alias("more"), F.sum(F.when(seen > 0, F.col("times"))).alias("more_known"), F.sum(F.col("times") * F.log10(seen + SMOOTH)).alias("more_log")
+    found = found.join(counts, "hash", "left").groupBy("__row").agg(
+        F.sum("times").alias("__more"), F.sum(F.when(seen > 0, F.col("times"))).alias("__more_known"), F.sum(F.col("times") * F.log10(seen + SMOOTH)).alias("__more_log")
     )
     modelled = known.symbols[:-1]
     every = float(np.log10(known.tokens + SMOOTH * (known.distinct + 1)))
     rare = float(np.log10(known.symbols[-1] + SMOOTH * (known.distinct - np.count_nonzero(modelled) + 1)))
     more = lambda name: F.coalesce(name, F.lit(0))
     added = {
-        "n_known": F.col("n_known") + more("more_known"),
+        "n_known": F.col("n_known") + more("__more_known"),
         "train_tokens": F.lit(int(known.tokens)).cast("long"),
-        "base_score": F.col("known_log") + more("more_log") - F.col("n_tokens") * every,
-        "score": F.col("model_log") + F.col("rare_log") + more("more_log") - F.col("n_rare") * rare,
+        "base_score": F.col("__known_log") + more("__more_log") - F.col("n_tokens") * every,
+        "score": F.col("__model_log") + F.col("__rare_log") + more("__more_log") - F.col("__n_rare") * rare,
     }
-    joined = sums.drop("others").join(found, "row", "left").withColumns(added)
-    return joined.drop("row", "known_log", "n_rare", "rare_log", "model_log", "more", "more_known", "more_log")
+    joined = sums.drop("__others").join(found, "__row", "left").withColumns(added)
+    return joined.drop("__row", "__known_log", "__n_rare", "__rare_log", "__model_log", "__more", "__more_known", "__more_log")
 
 
 def held_out(doc_id: str) -> Column:
