@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from probeflow import schemas
 from probeflow.operators import dwell, history, merge, reports, visits
 from probeflow.plans.common import Tables, history_store, run_dir, write_report
-from probeflow.sinks.tables import publish, write_version
+from probeflow.sinks.snapshots import SnapshotTable
 
 ARCHIVE_TAG = "probe_archive"
 
@@ -112,13 +112,10 @@ def history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history after a run, written as a new version beside the old one and
-    published under the name ``device_history``."""
+    """The history after a run, put in place as a whole."""
     t = Tables(spark, tables_dir)
     refreshed = history.refreshed_history(t.probe_archive(), t.device_history())
-    path = write_version(refreshed, run_dir(spark, "history_refresh"))
-    publish(spark, "device_history", path)
-    return spark.read.schema(schemas.DEVICE_HISTORY).parquet(path)
+    return SnapshotTable(spark, run_dir(spark, "history_refresh"), schemas.DEVICE_HISTORY, date=None).create(refreshed).read()
 
 
 def history_first_seen_correction(spark: SparkSession, tables_dir: str) -> DataFrame:

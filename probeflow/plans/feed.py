@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from probeflow import schemas
 from probeflow.operators import merge, parse, peaks
 from probeflow.plans.common import Tables, history_store, run_dir
-from probeflow.sinks.tables import publish, write_version
+from probeflow.sinks.snapshots import SnapshotTable
 
 FEED_TAG = "probe_lines"
 
@@ -96,9 +96,7 @@ def as_written_dwell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     incoming = peaks.peak_daily_dwell(peaks.running_visit_state(t.feed_probes(), with_new_flag=False))
     _, keys, measures = schemas.REPORTS["dwell_report"]
     merged = merge.high_water_merge(t.report("dwell_report"), incoming, keys, measures)
-    path = write_version(merged, run_dir(spark, "dwell_report"), ("visit_date",))
-    publish(spark, "dwell_report", path)
-    return spark.read.schema(schemas.DWELL_REPORT).parquet(path).select(*schemas.DWELL_REPORT.fieldNames())
+    return SnapshotTable(spark, run_dir(spark, "dwell_report"), schemas.DWELL_REPORT).create(merged).read()
 
 
 def as_written_new_returning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +110,6 @@ def as_written_new_returning_report(spark: SparkSession, tables_dir: str) -> Dat
     incoming = peaks.peak_new_returning(peaks.running_visit_state(probes, known))
     _, keys, measures = schemas.REPORTS["newold_report"]
     merged = merge.high_water_merge(t.report("newold_report"), incoming, keys, measures)
-    path = write_version(merged, run_dir(spark, "newold_report"), ("visit_date",))
-    publish(spark, "newold_report", path)
+    table = SnapshotTable(spark, run_dir(spark, "newold_report"), schemas.NEWOLD_REPORT).create(merged)
     store.append(peaks.inserted_pairs(probes, known), FEED_TAG)
-    return spark.read.schema(schemas.NEWOLD_REPORT).parquet(path).select(*schemas.NEWOLD_REPORT.fieldNames())
+    return table.read()

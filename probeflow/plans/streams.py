@@ -9,6 +9,7 @@ processing-time trigger (``available_now=False``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probeflow import session
 from probeflow.operators import late, visits
@@ -93,14 +94,16 @@ def stream_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dwell job stopped and started again on the same checkpoint and
-    tables; the second start resumes where the first stopped."""
+    """The dwell job stopped between micro-batches, with half of the feed still
+    to come, and taken up by a new job over the same folders."""
     t = Tables(spark, tables_dir)
     root = run_dir(spark, "stream_restart")
-    stream, report = dwell_stream(spark, root)
-    _run(stream.start(_feed(t), available_now=True))
-    resumed = jobs.VisitStream.resume(stream)
-    _run(resumed.start(_feed(t), available_now=True))
+    lines = t.probe_lines()
+    half = lines.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    for arrived in (F.col("seq") <= half, F.col("seq") > half):
+        lines.where(arrived).repartitionByRange(2, "seq").write.mode("append").parquet(root + "/feed")
+        stream, report = dwell_stream(spark, root)
+        _run(stream.start(feed_stream(spark, root + "/feed", max_files_per_trigger=1), available_now=True))
     return report.table.read()
 
 

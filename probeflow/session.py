@@ -20,7 +20,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Visits are kept for good; their state must not have to fit the heap.
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     # The line parser compiles to large generated methods; above HotSpot's
     # 8000-byte limit they would run interpreted, so fall back to per-operator
     # code generation for such subtrees instead.

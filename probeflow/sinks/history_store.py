@@ -31,9 +31,9 @@ class DeviceHistoryStore:
         self.appends_path = f"{self.root}/appends"
 
     def create(self) -> "DeviceHistoryStore":
-        """Create the empty append folder; call once for a new store."""
+        """Open the stored appends, or start an empty append folder."""
         empty = self.spark.createDataFrame([], APPEND_SCHEMA)
-        empty.write.mode("errorifexists").partitionBy("tag").parquet(self.appends_path)
+        empty.write.mode("ignore").partitionBy("tag").parquet(self.appends_path)
         return self
 
     def appended(self, exclude_tag: str | None = None) -> DataFrame:

@@ -1,63 +1,41 @@
-"""A date-partitioned report table that is updated by key.
-
-Updates touch only the date partitions of the incoming rows: the stored rows
-of those dates are combined with the incoming rows (upsert or high-water
-merge), written to a staging folder beside the table (which cuts the lineage
-to the files about to be replaced), and written back with dynamic partition
-overwrite.  Every other partition stays as it is.  Both updates are
-idempotent, so a retried batch leaves the same table.
+"""A report table that is updated by key, a few dates at a time.
+
+Updates combine the incoming rows with the stored rows of their dates (upsert
+or high-water merge) and put the result in place in one step; every other date
+stays as it is.  Both updates are idempotent, so a retried batch leaves the
+same table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from probeflow import schemas
 from probeflow.operators import merge
-from probeflow.sinks.tables import create_table, replace_partitions
-
-DATE = "visit_date"
+from probeflow.sinks.snapshots import SnapshotTable
 
 
 class ReportTable:
     def __init__(self, spark: SparkSession, path: str, kind: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
         self.schema, self.keys, self.measures = schemas.REPORTS[kind]
-
-    @property
-    def columns(self):
-        return self.schema.fieldNames()
+        self.table = SnapshotTable(spark, path, self.schema)
 
     def create(self, rows: DataFrame | None = None) -> "ReportTable":
-        """Create the table, empty or holding ``rows``."""
-        if rows is None:
-            rows = self.spark.createDataFrame([], self.schema)
-        create_table(rows.select(*self.columns), self.path, (DATE,))
+        """Open the stored table, or start it, empty or holding ``rows``."""
+        self.table.create(rows)
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
-
-    def _rewrite(self, incoming: DataFrame, combine) -> None:
-        incoming = incoming.select(*self.columns)
-        dates = incoming.select(DATE).distinct()
-        stored = self.read().join(dates, [DATE], "left_semi")
-        staging = f"{self.path}_staging/{uuid.uuid4().hex}"
-        combine(stored, incoming, self.keys, self.measures).select(*self.columns).write.parquet(staging)
-        new_partitions = self.spark.read.schema(self.schema).parquet(staging)
-        replace_partitions(new_partitions.select(*self.columns), self.path, (DATE,))
+        return self.table.read()
 
     def upsert(self, incoming: DataFrame) -> None:
         """Incoming rows replace stored rows of the same key whole."""
-        self._rewrite(incoming, merge.upsert)
+        self.table.update(incoming, lambda stored, new: merge.upsert(stored, new, self.keys, self.measures))
 
     def high_water_merge(self, incoming: DataFrame) -> None:
         """Each measure keeps the larger of stored and incoming."""
-        self._rewrite(incoming, merge.high_water_merge)
+        self.table.update(incoming, lambda stored, new: merge.high_water_merge(stored, new, self.keys, self.measures))
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the partitions of the dates in ``rows`` by exactly ``rows``."""
-        replace_partitions(rows.select(*self.columns), self.path, (DATE,))
+        """Replace the dates in ``rows`` by exactly ``rows``."""
+        self.table.replace(rows)

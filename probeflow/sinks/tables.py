@@ -1,64 +1,14 @@
-"""Table writes that are safe to repeat and never overwrite what they read.
-
-* :func:`replace_partitions` rewrites only the date partitions present in the
-  new rows (dynamic partition overwrite).  Spark stages the files and swaps
-  the partition folders at job commit, so a failed job leaves the old
-  partitions in place and a repeated job writes the same partitions again.
-* :func:`write_version` writes a complete new version of a table into a
-  folder of its own; :func:`publish` then points the table's name at it in
-  the catalog, which readers see all at once.
-"""
+"""Plain date-partitioned tables that are written once."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from probeflow.session import checkpoint_dir
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into the session's reliable checkpoint folder and cut its
-    lineage, so a later write may replace the files ``df`` was read from."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_cols=("visit_date",)) -> None:
-    """Write ``df`` into the partitioned table at ``path``, replacing exactly
-    the partitions ``df`` has rows for and keeping all others."""
-    (
-        df.repartition(*partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
 
 def create_table(df: DataFrame, path: str, partition_cols=("visit_date",)) -> None:
-    """Write a new partitioned table; fails if ``path`` already exists."""
-    writer = df.repartition(*partition_cols).write.mode("errorifexists") if partition_cols else df.write.mode(
-        "errorifexists"
-    )
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
-
-
-def write_version(df: DataFrame, table_root: str, partition_cols=()) -> str:
-    """Write ``df`` as a new immutable version under ``table_root``; returns its
-    folder.  Earlier versions are left untouched for readers still on them."""
-    path = f"{table_root.rstrip('/')}/version-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    create_table(df, path, tuple(partition_cols))
-    return path
-
-
-def publish(spark: SparkSession, name: str, path: str) -> None:
-    """Point the catalog name ``name`` at the table version in ``path``."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    """Write a new partitioned table; fails if ``path`` already exists.  Large
+    partitions are written by several tasks."""
+    df.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -95,6 +95,24 @@ def dwell_report(spark: SparkSession, path: str) -> Report:
     )
 
 
+class RunningJob:
+    """The queries of one job, waited for and stopped together."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
+
+    def exception(self):
+        return next((e for e in (q.exception() for q in self.queries) if e is not None), None)
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 class VisitStream:
     """Visits of the feed kept as streaming state and merged into a visit table.
 
@@ -102,6 +120,10 @@ class VisitStream:
     ``history`` store the stream also keeps the device history: each pair
     seen for the first time, or earlier than stored, is appended once with its
     first probe time, and the new-versus-returning report follows it.
+
+    Lines that cannot become probes are kept, once each, in a quarantine beside
+    the visits.  A job built over the paths of a stopped one, in any process,
+    takes up its tables and checkpoints.
     """
 
     def __init__(
@@ -118,6 +140,7 @@ class VisitStream:
         self.spark = spark
         self.hourly = hourly
         self.visits = VisitTable(spark, visit_path, hourly=hourly).create()
+        self.rejects_path = visit_path.rstrip("/") + "_rejects"
         self.checkpoint = checkpoint
         self.late_delay = late_delay
         self.reports = list(reports_ or [])
@@ -126,13 +149,6 @@ class VisitStream:
             ReportTable(spark, new_returning_path, "newold_report").create() if new_returning_path else None
         )
 
-    @classmethod
-    def resume(cls, stopped: "VisitStream") -> "VisitStream":
-        """The same job over the same checkpoint and tables, for a restart."""
-        clone = cls.__new__(cls)
-        clone.__dict__.update(stopped.__dict__)
-        return clone
-
     def visit_updates(self, feed: DataFrame) -> DataFrame:
         if self.late_delay:
             return late_visit_updates(feed, hourly=self.hourly, delay=self.late_delay)
@@ -143,14 +159,24 @@ class VisitStream:
             F.count(F.lit(1)).alias("probe_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
         )
 
-    def start(self, feed: DataFrame, available_now: bool = False) -> StreamingQuery:
-        writer = (
+    def start(self, feed: DataFrame, available_now: bool = False) -> "RunningJob":
+        rejects = parse_lines(feed).where(~F.col("accepted")).select(*schemas.REJECTS.fieldNames())
+        quarantine = (
+            rejects.writeStream.format("parquet")
+            .option("path", self.rejects_path)
+            .option("checkpointLocation", self.checkpoint.rstrip("/") + "_rejects")
+        )
+        visits = (
             self.visit_updates(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.process_batch)
         )
-        return _triggered(writer, available_now).start()
+        return RunningJob([_triggered(w, available_now).start() for w in (quarantine, visits)])
+
+    def rejects(self) -> DataFrame:
+        """The quarantined lines so far."""
+        return self.spark.read.schema(schemas.REJECTS).parquet(self.rejects_path)
 
     def process_batch(self, changed: DataFrame, epoch_id: int) -> None:
         changed = changed.persist()

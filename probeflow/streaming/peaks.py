@@ -15,8 +15,6 @@ high-water merge is idempotent.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +27,7 @@ from probeflow.operators.parse import accepted_probes, parse_lines
 from probeflow.operators.visits import PAIR, VISIT_KEY, with_visit_date
 from probeflow.sinks.history_store import DeviceHistoryStore
 from probeflow.sinks.report_table import ReportTable
-from probeflow.sinks.tables import create_table, replace_partitions
+from probeflow.sinks.snapshots import SnapshotTable
 
 STATE = StructType(
     list(schemas.VISITS.fields[:3])
@@ -56,9 +54,8 @@ class ArrivalStateStream:
         self.root = root.rstrip("/")
         self.kind = kind
         self.history = history
-        self.state_path = self.root + "/arrival_state"
         self.checkpoint = self.root + "/checkpoint"
-        create_table(spark.createDataFrame([], STATE), self.state_path, ("visit_date",))
+        self.state = SnapshotTable(spark, self.root + "/arrival_state", STATE, bucket_by="device_id").create()
         self.report = ReportTable(spark, self.root + "/" + kind, kind).create()
 
     def start(self, feed: DataFrame, available_now: bool = False) -> StreamingQuery:
@@ -70,9 +67,6 @@ class ArrivalStateStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
-    def _state(self) -> DataFrame:
-        return self.spark.read.schema(STATE).parquet(self.state_path).select(*STATE.fieldNames())
-
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         probes = with_visit_date(batch).persist()
         try:
@@ -83,7 +77,7 @@ class ArrivalStateStream:
     def _process(self, probes: DataFrame, epoch_id: int) -> None:
         arrival = F.struct("seq", "ts")
         keys = probes.select(*VISIT_KEY).distinct()
-        stored = self._state().join(keys, VISIT_KEY, "left_semi")
+        stored = self.state.read().join(keys, VISIT_KEY, "left_semi")
         replay = F.col("epoch") == F.lit(epoch_id)
         prior = stored.select(
             *VISIT_KEY,
@@ -126,13 +120,13 @@ class ArrivalStateStream:
             else:
                 incoming = peaks.peak_new_returning(state)
             self.report.high_water_merge(incoming)
-            self._save_state(state, stored, epoch_id)
+            self._save_state(state, epoch_id)
         finally:
             state.unpersist()
             if self.history is not None:
                 ins.unpersist()
 
-    def _save_state(self, state: DataFrame, stored: DataFrame, epoch_id: int) -> None:
+    def _save_state(self, state: DataFrame, epoch_id: int) -> None:
         updated = state.groupBy(*VISIT_KEY).agg(
             F.max("running_count").alias("probe_count"),
             F.first("first_ts").alias("first_ts"),
@@ -141,8 +135,4 @@ class ArrivalStateStream:
             F.first("p_first").alias("prior_first_ts"),
             F.first("p_new").alias("prior_is_new"),
         ).withColumn("epoch", F.lit(epoch_id).cast("long"))
-        dates = updated.select("visit_date").distinct()
-        kept = self._state().join(dates, ["visit_date"], "left_semi").join(updated.select(*VISIT_KEY), VISIT_KEY, "left_anti")
-        staging = f"{self.state_path}_staging/{uuid.uuid4().hex}"
-        kept.unionByName(updated.select(*STATE.fieldNames())).write.parquet(staging)
-        replace_partitions(self.spark.read.schema(STATE).parquet(staging).select(*STATE.fieldNames()), self.state_path)
+        self.state.update(updated, lambda old, new: old.join(new.select(*VISIT_KEY), VISIT_KEY, "left_anti").unionByName(new))

@@ -1,6 +1,7 @@
 """Keeping the history sketch current during a stream.
 
-The sketch starts as the Bloom filter of the stored history.  Each
+A new sketch starts as the Bloom filter of the stored history; a stored one is
+taken up as it is.  Each
 micro-batch ORs in the bits of the (sensor, device) pairs it accepted, so a
 pair is found by every later lookup instead of only after a restart.  OR is
 idempotent, so a replayed micro-batch leaves the same sketch; the sketch has
@@ -9,8 +10,6 @@ at most ``ceil(m / 64)`` rows, so rewriting it is cheap and bounded.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -19,6 +18,7 @@ from probeflow.functions.bloom import BloomSpec
 from probeflow.operators import bloom
 from probeflow.operators.parse import accepted_probes, parse_lines
 from probeflow.operators.visits import PAIR
+from probeflow.sinks.snapshots import SnapshotTable
 
 SKETCH = StructType([StructField("word", LongType()), StructField("bits", LongType())])
 
@@ -29,15 +29,12 @@ class SketchStream:
         self.root = root.rstrip("/")
         self.spec = spec
         self.checkpoint = self.root + "/checkpoint"
-        self.current = self._write(bloom.history_sketch(history, spec))
-
-    def _write(self, sketch: DataFrame) -> str:
-        path = f"{self.root}/sketch/version-{uuid.uuid4().hex}"
-        sketch.select("word", "bits").write.parquet(path)
-        return path
+        self.table = SnapshotTable(spark, self.root + "/sketch", SKETCH, date=None)
+        if not self.table.exists():
+            self.table.create(bloom.history_sketch(history, spec))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SKETCH).parquet(self.current)
+        return self.table.read()
 
     def start(self, feed: DataFrame, available_now: bool = False) -> StreamingQuery:
         writer = (
@@ -50,4 +47,4 @@ class SketchStream:
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         fresh = bloom.build_sketch(batch.select(*PAIR).distinct(), self.spec)
-        self.current = self._write(bloom.merge_sketches(self.read(), fresh))
+        self.table.replace(bloom.merge_sketches(self.read(), fresh))

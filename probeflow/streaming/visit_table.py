@@ -1,20 +1,18 @@
 """The stored visit table a stream keeps current.
 
 Rows arriving from the stateful aggregation in update mode carry cumulative
-values for their visit, so merging is a replacement by key: touched date
-partitions are rebuilt from their stored rows and the changed visits.  A
-replayed micro-batch brings the same cumulative rows and leaves the same table.
+values for their visit, so merging is a replacement by key within the touched
+dates and buckets of sensors.  A replayed micro-batch brings the same
+cumulative rows and leaves the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from probeflow import schemas
 from probeflow.operators.merge import upsert
-from probeflow.sinks.tables import create_table, replace_partitions
+from probeflow.sinks.snapshots import SnapshotTable
 
 DAILY_KEY = ["sensor_id", "visit_date", "device_id"]
 HOURLY_KEY = ["sensor_id", "visit_date", "visit_hour", "device_id"]
@@ -23,29 +21,18 @@ MEASURES = ["probe_count", "first_ts", "last_ts"]
 
 class VisitTable:
     def __init__(self, spark: SparkSession, path: str, hourly: bool = False):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.hourly = hourly
         self.keys = HOURLY_KEY if hourly else DAILY_KEY
-        self.schema = schemas.HOURLY_VISITS if hourly else schemas.VISITS
-
-    @property
-    def columns(self):
-        return self.schema.fieldNames()
+        self.table = SnapshotTable(spark, path, schemas.HOURLY_VISITS if hourly else schemas.VISITS, bucket_by="device_id")
 
     def create(self) -> "VisitTable":
-        create_table(self.spark.createDataFrame([], self.schema), self.path, ("visit_date",))
+        """Open the stored table, or start an empty one."""
+        self.table.create()
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        return self.table.read()
 
     def merge(self, changed: DataFrame) -> DataFrame:
         """Replace the stored rows of the changed visits; returns the touched dates."""
-        changed = changed.select(*self.columns)
-        dates = changed.select("visit_date").distinct()
-        stored = self.read().join(dates, ["visit_date"], "left_semi")
-        staging = f"{self.path}_staging/{uuid.uuid4().hex}"
-        upsert(stored, changed, self.keys, MEASURES).write.parquet(staging)
-        replace_partitions(self.spark.read.schema(self.schema).parquet(staging).select(*self.columns), self.path)
-        return dates
+        self.table.update(changed, lambda stored, new: upsert(stored, new, self.keys, MEASURES))
+        return changed.select("visit_date").distinct()

@@ -63,13 +63,15 @@ def test_dwell_stream_survives_restarts(spark):
     run(stream.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
     for i, chunk in enumerate([rows[9:13], rows[13:]]):
         land(feed, f"f{i + 2}.parquet", chunk)
-        resumed = jobs.VisitStream.resume(stream)
-        run(resumed.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
+        report = jobs.dwell_report(spark, root + "/dwell")
+        stream = jobs.VisitStream(spark, root + "/visits", root + "/cp", reports_=[report])
+        run(stream.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
     got = as_dict(report.table.read(), ["sensor_id", "visit_date"], ["footfall", "in_store", "avg_dwell_minutes"])
     assert got == {("A", "2017-03-07"): (3, 2, 12), ("A", "2017-03-08"): (0, 0, 0), ("B", "2017-03-07"): (1, 0, 9)}
     lines = spark.read.parquet(feed)
     batch = visits.daily_visits(parse_probes(lines))
     assert_same_rows(spark_rows(stream.visits.read()), spark_rows(batch), "visit table")
+    assert sorted(r.value for r in stream.rejects().collect()) == ["A\t2017-03-07\td1\t-60", "junk line"]
     # A replayed micro-batch changes nothing.
     stream.process_batch(stream.visits.read().limit(3), 99)
     assert_same_rows(spark_rows(stream.visits.read()), spark_rows(batch), "after replay")
