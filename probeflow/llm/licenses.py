@@ -169,6 +169,7 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
         .groupBy("directory")
         .agg(F.max_by("given", F.length("holder")).alias("given"))
     )
+    nearest = saved(nearest, "licenses")
     own = F.col("notice").isNotNull()
     return named.join(nearest, "directory", "left").select(
         "path",
