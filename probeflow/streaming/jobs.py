@@ -160,6 +160,9 @@ class VisitStream:
         )
 
     def start(self, feed: DataFrame, available_now: bool = False) -> "RunningJob":
+        if self.late_delay:
+            # Otherwise late probes are held against the watermark of the micro-batch before.
+            self.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
         rejects = parse_lines(feed).where(~F.col("accepted")).select(*schemas.REJECTS.fieldNames())
         quarantine = (
             rejects.writeStream.format("parquet")

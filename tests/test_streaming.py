@@ -137,6 +137,19 @@ def test_watermark_drops_late_probes(spark):
     assert n == 3 and (last - first).total_seconds() == 40 * 60
 
 
+def test_watermark_applies_to_the_next_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    feed = os.path.join(root, "feed")
+    os.makedirs(feed)
+    for i, ts in enumerate(["2017-03-07 10:00:00", "2017-03-10 10:00:00", "2017-03-07 10:40:00"]):
+        land(feed, f"b{i}.parquet", [(i + 1, i, f"A\t{ts}\td1\t-60")])
+    for hourly in (False, True):
+        name = f"{root}/{hourly}"
+        late = jobs.VisitStream(spark, name, name + "-cp", hourly=hourly, late_delay="60 minutes" if hourly else "24 hours")
+        run(late.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
+        assert {str(r.visit_date): r.probe_count for r in late.visits.read().collect()} == {"2017-03-07": 1, "2017-03-10": 1}
+
+
 def test_watermark_batch_form_matches_stream(spark):
     from probeflow.operators.late import kept_by_watermark
     from fixtures import t
