@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 class SnapshotTable:
     """``date`` names the column whose dates are replaced apart from each other,
     ``bucket_by`` the one that deals a date into ``buckets``; without a date the
-    table is always replaced whole."""
+    table is always replaced whole.  More buckets mean that a small update
+    rewrites less of a large date, and more files for small dates."""
 
     def __init__(
         self,
@@ -29,7 +30,7 @@ class SnapshotTable:
         schema: StructType,
         date: str | None = "visit_date",
         bucket_by: str | None = None,
-        buckets: int = 16,
+        buckets: int = 1,
     ):
         self.spark = spark
         self.path = path.rstrip("/")

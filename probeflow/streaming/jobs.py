@@ -123,7 +123,8 @@ class VisitStream:
 
     Lines that cannot become probes are kept, once each, in a quarantine beside
     the visits.  A job built over the paths of a stopped one, in any process,
-    takes up its tables and checkpoints.
+    takes up its tables and checkpoints.  Set ``visit_buckets`` so that a
+    bucket of a date's visits is a few hundred megabytes; keep it for good.
     """
 
     def __init__(
@@ -136,10 +137,11 @@ class VisitStream:
         history_store: DeviceHistoryStore | None = None,
         new_returning_path: str | None = None,
         late_delay: str | None = None,
+        visit_buckets: int = 1,
     ):
         self.spark = spark
         self.hourly = hourly
-        self.visits = VisitTable(spark, visit_path, hourly=hourly).create()
+        self.visits = VisitTable(spark, visit_path, hourly=hourly, buckets=visit_buckets).create()
         self.rejects_path = visit_path.rstrip("/") + "_rejects"
         self.checkpoint = checkpoint
         self.late_delay = late_delay

@@ -2,7 +2,7 @@
 
 Rows arriving from the stateful aggregation in update mode carry cumulative
 values for their visit, so merging is a replacement by key within the touched
-dates and buckets of sensors.  A replayed micro-batch brings the same
+dates and buckets of devices.  A replayed micro-batch brings the same
 cumulative rows and leaves the same table.
 """
 
@@ -20,9 +20,11 @@ MEASURES = ["probe_count", "first_ts", "last_ts"]
 
 
 class VisitTable:
-    def __init__(self, spark: SparkSession, path: str, hourly: bool = False):
+    def __init__(self, spark: SparkSession, path: str, hourly: bool = False, buckets: int = 1):
         self.keys = HOURLY_KEY if hourly else DAILY_KEY
-        self.table = SnapshotTable(spark, path, schemas.HOURLY_VISITS if hourly else schemas.VISITS, bucket_by="device_id")
+        self.table = SnapshotTable(
+            spark, path, schemas.HOURLY_VISITS if hourly else schemas.VISITS, bucket_by="device_id", buckets=buckets
+        )
 
     def create(self) -> "VisitTable":
         """Open the stored table, or start an empty one."""
