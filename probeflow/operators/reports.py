@@ -49,6 +49,22 @@ def _finish_dwell(df: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def hourly_dwell(classified: DataFrame) -> DataFrame:
+    """``(sensor_id, visit_date, visit_hour, footfall, in_store)`` from classified hourly visits."""
+    return classified.groupBy(*HOUR_KEY).agg(*_dwell_measures()[:2])
+
+
+def dwell_distribution(classified: DataFrame) -> DataFrame:
+    """Visits per sensor and date that stay 0, 1 to 9, 10 to 29, and 30 or more minutes."""
+    stay = F.col("dwell_minutes")
+    return classified.groupBy(*DAY_KEY).agg(
+        counted_if(stay < 1).alias("minutes_0"),
+        counted_if(stay.between(1, 9)).alias("minutes_1_9"),
+        counted_if(stay.between(10, 29)).alias("minutes_10_29"),
+        counted_if(stay >= 30).alias("minutes_30_up"),
+    )
+
+
 def daily_dwell(classified: DataFrame) -> DataFrame:
     """``(sensor_id, visit_date, footfall, in_store, avg_dwell_minutes)``.
 

@@ -56,6 +56,17 @@ def daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_report(report, run_dir(spark, "daily_dwell"), schemas.DWELL_REPORT)
 
 
+def hourly_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Footfall and in-store visits per sensor, UTC date and hour, for staffing."""
+    t = Tables(spark, tables_dir)
+    return reports.hourly_dwell(dwell.classify_dwell(visits.hourly_visits(t.probe_archive())))
+
+
+def dwell_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per sensor and UTC date by length of stay, to tune the in-store threshold."""
+    return reports.dwell_distribution(dwell.classify_dwell(Tables(spark, tables_dir).archive_visits()))
+
+
 def new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and returning devices per sensor and UTC date against the stored
     history.  The pairs the history lacks are appended to it, and the report is

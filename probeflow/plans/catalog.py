@@ -13,6 +13,8 @@ JOBS = {
     "daily_traffic": archive.daily_traffic,
     "hourly_traffic": archive.hourly_traffic,
     "daily_dwell": archive.daily_dwell,
+    "hourly_dwell": archive.hourly_dwell,
+    "dwell_distribution": archive.dwell_distribution,
     "new_returning": archive.new_returning,
     "flag_new_devices": archive.flag_new_devices,
     "new_device_visits": archive.new_device_visits,
