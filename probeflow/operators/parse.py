@@ -60,3 +60,14 @@ def parse_probes(lines: DataFrame) -> DataFrame:
 
 def parse_rejects(lines: DataFrame) -> DataFrame:
     return rejected_lines(parse_lines(lines))
+
+
+def unarchived_probes(probes: DataFrame, archive: DataFrame) -> DataFrame:
+    """``(seq, sensor_id, ts, device_id, rssi)``: each distinct probe that the
+    archive lacks, with the first line that reports it.  Probes are the same if
+    all four values are; a missing signal strength equals only a missing one."""
+    same = ["sensor_id", "ts", "device_id", "rssi"]
+    new = probes.groupBy(*same).agg(F.min("seq").alias("seq")).alias("new")
+    stored = archive.alias("stored")
+    match = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in same]
+    return new.join(stored, match, "left_anti").select("seq", *same)

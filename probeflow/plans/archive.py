@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow import schemas
-from probeflow.operators import dwell, history, merge, reports, visits
+from probeflow.operators import dwell, history, journeys, merge, reports, visits
 from probeflow.plans.common import Tables, history_store, run_dir, write_report
 from probeflow.sinks.snapshots import SnapshotTable
 
@@ -67,6 +67,27 @@ def dwell_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dwell_distribution(dwell.classify_dwell(Tables(spark, tables_dir).archive_visits()))
 
 
+def in_store_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most in-store visitors at the same moment per sensor and UTC date,
+    and when they were first reached, to plan capacity."""
+    return journeys.peak_presence(dwell.classify_dwell(Tables(spark, tables_dir).archive_visits()))
+
+
+def sensor_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of devices from one sensor to the next one of the day, to see which
+    locations share visitors."""
+    return journeys.sensor_flows(Tables(spark, tables_dir).probe_archive())
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that come back to a sensor in the weeks after their first, from
+    archive, feed and history together."""
+    t = Tables(spark, tables_dir)
+    columns = ["sensor_id", "ts", "device_id"]
+    probes = t.probe_archive().select(*columns).unionByName(t.feed_probes().select(*columns))
+    return journeys.visitor_retention(probes, t.device_history())
+
+
 def new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and returning devices per sensor and UTC date against the stored
     history.  The pairs the history lacks are appended to it, and the report is

@@ -7,6 +7,8 @@ from probeflow.plans import archive, delivery, events, feed, merges, sketch, str
 JOBS = {
     "parse_probes": feed.parse_probes,
     "parse_rejects": feed.parse_rejects,
+    "sensor_health": feed.sensor_health,
+    "archive_feed": feed.archive_feed,
     "daily_visits": archive.daily_visits,
     "hourly_visits": archive.hourly_visits,
     "classify_dwell": archive.classify_dwell,
@@ -15,6 +17,9 @@ JOBS = {
     "daily_dwell": archive.daily_dwell,
     "hourly_dwell": archive.hourly_dwell,
     "dwell_distribution": archive.dwell_distribution,
+    "in_store_occupancy": archive.in_store_occupancy,
+    "sensor_flows": archive.sensor_flows,
+    "visitor_retention": archive.visitor_retention,
     "new_returning": archive.new_returning,
     "flag_new_devices": archive.flag_new_devices,
     "new_device_visits": archive.new_device_visits,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probeflow import schemas, session, sources
+from probeflow import session, sources
 from probeflow.operators.parse import parse_lines, accepted_probes
 from probeflow.operators.visits import daily_visits
 from probeflow.sinks.history_store import DeviceHistoryStore
@@ -60,11 +60,3 @@ def write_report(df: DataFrame, path: str, schema, partition_cols=("visit_date",
 def history_store(tables: Tables, job: str) -> DeviceHistoryStore:
     """A writable history over the stored ``device_history`` for one run."""
     return DeviceHistoryStore(tables.spark, run_dir(tables.spark, job) + "/device_history", tables.device_history()).create()
-
-
-REPORT_SCHEMAS = {
-    "daily_traffic": schemas.TRAFFIC_REPORT,
-    "hourly_traffic": schemas.HOURLY_REPORT,
-    "daily_dwell": schemas.DWELL_REPORT,
-    "new_returning": schemas.NEWOLD_REPORT,
-}

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow import schemas
-from probeflow.operators import merge, parse, peaks
+from probeflow.operators import feed_health, merge, parse, peaks, visits
 from probeflow.plans.common import Tables, history_store, run_dir
 from probeflow.sinks.snapshots import SnapshotTable
+from probeflow.sinks.tables import create_table, read_table
 
 FEED_TAG = "probe_lines"
 
@@ -38,10 +39,6 @@ def read_parsed_probes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PROBES).parquet(f"{path}/line_status=accepted").select(*parse.PROBE_COLUMNS)
 
 
-def read_parsed_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.REJECTS).parquet(f"{path}/line_status=rejected").select(*parse.REJECT_COLUMNS)
-
-
 def parse_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed probes of the feed's well-formed lines.  The job writes probes and
     quarantine together and returns the probes as stored."""
@@ -56,6 +53,28 @@ def parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.parse_rejects(Tables(spark, tables_dir).probe_lines())
 
 
+def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted, rejected and late lines per sensor and hour of arrival, to spot
+    failing gateways."""
+    return feed_health.sensor_health(parse.parse_lines(Tables(spark, tables_dir).probe_lines()))
+
+
+def archive_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's probes landed in the archive.  Feed lines are parsed once, with
+    rejected ones in quarantine; the enlarged archive is written beside the old
+    one, by UTC date.  Returns the probes it adds."""
+    t = Tables(spark, tables_dir)
+    root = run_dir(spark, "archive_feed")
+    write_parsed_feed(parse.parse_lines(t.probe_lines()), root + "/feed")
+    stored = t.probe_archive()
+    new = parse.unarchived_probes(read_parsed_probes(spark, root + "/feed"), stored)
+    create_table(visits.with_visit_date(new), root + "/added")
+    added = read_table(spark, root + "/added", schemas.ARCHIVED_PROBES).select(*schemas.ARCHIVED_PROBES.fieldNames())
+    enlarged = stored.unionByName(added.drop("seq"))
+    create_table(visits.with_visit_date(enlarged), root + "/probe_archive")
+    return added
+
+
 def running_visit_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted line, the visit state the original jobs tracked in arrival order."""
     t = Tables(spark, tables_dir)

@@ -5,7 +5,6 @@ Sensor and device ids are opaque text compared exactly; times are instants
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -47,6 +46,15 @@ PROBES = _schema(
     ("rssi", IntegerType()),
 )
 
+# Probes added to the archive, with the feed line that first reported them.
+ARCHIVED_PROBES = _schema(
+    ("seq", LongType()),
+    ("sensor_id", StringType()),
+    ("ts", TimestampType()),
+    ("device_id", StringType()),
+    ("rssi", IntegerType()),
+)
+
 REJECTS = _schema(
     ("seq", LongType()),
     ("batch_id", LongType()),
@@ -133,5 +141,3 @@ REPORTS = {
     ),
     "newold_report": (NEWOLD_REPORT, ["sensor_id", "visit_date"], ["new_devices", "returning_devices"]),
 }
-
-BOOLEAN = BooleanType()
