@@ -84,6 +84,17 @@ def pairs_to_append(probes: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def sightings_to_append(visits: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs of the visits that are new, or heard earlier than stored:
+    ``(sensor_id, device_id, first_seen, stored_first_seen)``."""
+    seen = visits.groupBy(*PAIR).agg(F.min("first_ts").alias("first_probe_ts"))
+    joined = seen.join(pairs.withColumn("_known", F.lit(True)), PAIR, "left")
+    earlier = ~F.col("first_seen_unknown") & (F.col("first_probe_ts") < F.col("first_seen"))
+    return joined.where(F.col("_known").isNull() | earlier).select(
+        *PAIR, F.col("first_probe_ts").alias("first_seen"), F.col("first_seen").alias("stored_first_seen")
+    )
+
+
 def refreshed_history(probes: DataFrame, history: DataFrame) -> DataFrame:
     """The history after a run: every stored pair kept, new pairs added, first
     sightings moved earlier where probes precede them; unknown times stay

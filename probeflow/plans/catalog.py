@@ -65,6 +65,7 @@ JOBS = {
     "stream_hourly_traffic": streams.stream_hourly_traffic,
     "stream_daily_dwell": streams.stream_daily_dwell,
     "stream_restart": streams.stream_restart,
+    "live_after_backfill": streams.live_after_backfill,
     "stream_new_returning": streams.stream_new_returning,
     "stream_late_data": streams.stream_late_data,
     "stream_late_hourly": streams.stream_late_hourly,

@@ -8,6 +8,8 @@ processing-time trigger (``available_now=False``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from probeflow import session
 from probeflow.operators import late, visits
 from probeflow.operators.parse import accepted_probes, parse_lines
 from probeflow.plans.common import Tables, run_dir
-from probeflow.sinks.history_store import DeviceHistoryStore
+from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
 from probeflow.streaming import jobs
 from probeflow.streaming.late import DAILY_DELAY, HOURLY_DELAY
 from probeflow.streaming.sources import feed_stream
@@ -93,20 +95,70 @@ def stream_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.table.read()
 
 
+def _feed_in_halves(t: Tables, path: str, batches: int = 1) -> Iterator[DataFrame]:
+    """The feed as a stream that ends half-way through, then the same stream once
+    the other half has arrived; each half takes so many micro-batches."""
+    lines = t.probe_lines()
+    half = lines.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    for arrived in (F.col("seq") <= half, F.col("seq") > half):
+        lines.where(arrived).repartitionByRange(batches, "seq").write.mode("append").parquet(path)
+        yield feed_stream(t.spark, path, max_files_per_trigger=1)
+
+
 def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dwell job stopped between micro-batches, with half of the feed still
     to come, and taken up by a new job over the same folders."""
     t = Tables(spark, tables_dir)
     root = run_dir(spark, "stream_restart")
-    lines = t.probe_lines()
-    half = lines.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    for arrived in (F.col("seq") <= half, F.col("seq") > half):
-        lines.where(arrived).repartitionByRange(2, "seq").write.mode("append").parquet(root + "/feed")
+    for feed in _feed_in_halves(t, root + "/feed", batches=2):
         stream, report = dwell_stream(spark, root)
-        _run(stream.start(feed_stream(spark, root + "/feed", max_files_per_trigger=1), available_now=True))
+        _run(stream.start(feed, available_now=True))
     return report.table.read()
 
 
+def report_streams(t: Tables, root: str) -> tuple[jobs.VisitStream, jobs.VisitStream]:
+    """All reports under ``root``, kept by a daily and an hourly job; opened as
+    stored if they are there already."""
+    store = DeviceHistoryStore(t.spark, root + "/device_history", t.device_history()).create()
+    daily = jobs.VisitStream(
+        t.spark,
+        root + "/visits",
+        root + "/checkpoint",
+        reports_=[jobs.traffic_report(t.spark, root + "/traffic_report"), jobs.dwell_report(t.spark, root + "/dwell_report")],
+        history_store=store,
+        new_returning_path=root + "/newold_report",
+    )
+    hourly = jobs.VisitStream(
+        t.spark,
+        root + "/hourly_visits",
+        root + "/hourly_checkpoint",
+        hourly=True,
+        reports_=[jobs.traffic_report(t.spark, root + "/hourly_report", hourly=True)],
+        keep_rejects=False,
+    )
+    return daily, hourly
+
+
+def live_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reports filled from the archive, then kept current from the live feed,
+    with one device history growing through both.  Each run opens what the one
+    before has stored; the feed is stopped half-way and taken up again.
+    Returns the daily measures of all reports side by side."""
+    t = Tables(spark, tables_dir)
+    root = run_dir(spark, "live_after_backfill")
+    tag = input_tag("probe_archive", t.path("probe_archive"))
+    daily, hourly = report_streams(t, root)
+    daily.backfill(t.archive_visits(), tag)
+    hourly.backfill(visits.hourly_visits(t.probe_archive()), tag)
+    for feed in _feed_in_halves(t, root + "/feed"):
+        daily, hourly = report_streams(t, root)
+        for stream in (daily, hourly):
+            _run(stream.start(feed, available_now=True))
+    traffic, stays = (report.table.read() for report in daily.reports)
+    key = ["sensor_id", "visit_date"]
+    return traffic.join(stays, key).join(daily.new_returning.read(), key)
+
+
 def stream_new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and returning devices kept current from the feed, growing the device
     history as new pairs appear."""

@@ -9,6 +9,8 @@ deltas together; compaction into a new base is ``history_refresh``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,6 +25,12 @@ def safe_tag(tag: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in str(tag))
 
 
+def input_tag(name: str, path: str) -> str:
+    """The tag of what is read from ``path``: the same on every run, and another
+    one for any other input."""
+    return f"{safe_tag(name)}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 class DeviceHistoryStore:
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark

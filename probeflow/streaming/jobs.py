@@ -25,8 +25,8 @@ from probeflow import schemas
 from probeflow.functions.time import utc_date
 from probeflow.operators import dwell, history, reports
 from probeflow.operators.parse import accepted_probes, parse_lines
-from probeflow.operators.visits import HOURLY_VISIT_KEY, PAIR, VISIT_KEY, with_visit_date, with_visit_hour
-from probeflow.sinks.history_store import DeviceHistoryStore
+from probeflow.operators.visits import HOURLY_VISIT_KEY, VISIT_KEY, with_visit_date, with_visit_hour
+from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
 from probeflow.sinks.report_table import ReportTable
 from probeflow.streaming.late import late_visit_updates
 from probeflow.streaming.visit_table import VisitTable
@@ -125,6 +125,7 @@ class VisitStream:
     the visits.  A job built over the paths of a stopped one, in any process,
     takes up its tables and checkpoints.  Set ``visit_buckets`` so that a
     bucket of a date's visits is a few hundred megabytes; keep it for good.
+    Of several jobs over one feed, only one needs to ``keep_rejects``.
     """
 
     def __init__(
@@ -138,12 +139,17 @@ class VisitStream:
         new_returning_path: str | None = None,
         late_delay: str | None = None,
         visit_buckets: int = 1,
+        keep_rejects: bool = True,
     ):
         self.spark = spark
         self.hourly = hourly
         self.visits = VisitTable(spark, visit_path, hourly=hourly, buckets=visit_buckets).create()
+        self.past = VisitTable(spark, visit_path.rstrip("/") + "_past", hourly=hourly, buckets=visit_buckets).create()
+        self.keep_rejects = keep_rejects
         self.rejects_path = visit_path.rstrip("/") + "_rejects"
         self.checkpoint = checkpoint
+        # Epochs are numbered anew by each checkpoint, while a history may outlive many.
+        self.history_tag = input_tag("feed", checkpoint)
         self.late_delay = late_delay
         self.reports = list(reports_ or [])
         self.history = history_store
@@ -165,18 +171,20 @@ class VisitStream:
         if self.late_delay:
             # Otherwise late probes are held against the watermark of the micro-batch before.
             self.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-        rejects = parse_lines(feed).where(~F.col("accepted")).select(*schemas.REJECTS.fieldNames())
-        quarantine = (
-            rejects.writeStream.format("parquet")
-            .option("path", self.rejects_path)
-            .option("checkpointLocation", self.checkpoint.rstrip("/") + "_rejects")
-        )
         visits = (
             self.visit_updates(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.process_batch)
         )
+        if not self.keep_rejects:
+            return RunningJob([_triggered(visits, available_now).start()])
+        rejects = parse_lines(feed).where(~F.col("accepted")).select(*schemas.REJECTS.fieldNames())
+        quarantine = (
+            rejects.writeStream.format("parquet")
+            .option("path", self.rejects_path)
+            .option("checkpointLocation", self.checkpoint.rstrip("/") + "_rejects")
+        )
         return RunningJob([_triggered(w, available_now).start() for w in (quarantine, visits)])
 
     def rejects(self) -> DataFrame:
@@ -186,34 +194,52 @@ class VisitStream:
     def process_batch(self, changed: DataFrame, epoch_id: int) -> None:
         changed = changed.persist()
         try:
-            dates = self.visits.merge(changed)
-            if self.history is not None:
-                dates = dates.unionByName(self._update_history(changed, epoch_id)).distinct()
-            dates = dates.persist()
-            touched = self.visits.read().join(dates, ["visit_date"], "left_semi")
-            for report in self.reports:
-                report.table.replace_dates(report.build(touched))
-            if self.new_returning is not None:
-                flagged = history.flag_visits(touched, history.known_pairs(self.history.read()))
-                self.new_returning.replace_dates(reports.new_returning(flagged))
-            dates.unpersist()
+            self.visits.merge(changed)
+            self._refresh(changed, f"{self.history_tag}-epoch-{epoch_id}")
         finally:
             changed.unpersist()
 
-    def _update_history(self, changed: DataFrame, epoch_id: int) -> DataFrame:
+    def backfill(self, past: DataFrame, tag: str) -> None:
+        """Take in visits from before the feed, such as those of an archive, and
+        bring reports and history up to date.  They count together with the
+        feed's from then on.  Repeating a backfill changes nothing."""
+        self.past.table.replace(past)
+        self._refresh(self.past.read(), tag)
+
+    def _refresh(self, changed: DataFrame, tag: str) -> None:
+        """Add the pairs of changed visits to the history and recompute the
+        reports of every date that they touch."""
+        dates = changed.select("visit_date").distinct()
+        if self.history is not None:
+            dates = dates.unionByName(self._update_history(changed, tag)).distinct()
+        dates = dates.persist()
+        # Every report reads the same visits.
+        touched = self._all_visits(dates).persist()
+        for report in self.reports:
+            report.table.replace_dates(report.build(touched))
+        if self.new_returning is not None:
+            flagged = history.flag_visits(touched, history.known_pairs(self.history.read()))
+            self.new_returning.replace_dates(reports.new_returning(flagged))
+        touched.unpersist()
+        dates.unpersist()
+
+    def _all_visits(self, dates: DataFrame) -> DataFrame:
+        """Visits of some dates, over the feed and earlier probes together."""
+        live = self.visits.read().join(dates, ["visit_date"], "left_semi")
+        if not self.past.table.parts():
+            return live
+        past = self.past.read().join(dates, ["visit_date"], "left_semi")
+        return live.unionByName(past).groupBy(*self.visits.keys).agg(
+            F.sum("probe_count").alias("probe_count"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        )
+
+    def _update_history(self, changed: DataFrame, tag: str) -> DataFrame:
         """Append pairs that are new or seen earlier than stored; returns the
         dates whose new-device counts may change (former first dates)."""
-        tag = f"epoch-{epoch_id}"
         before = history.known_pairs(self.history.read(exclude_tag=tag))
-        seen = changed.groupBy(*PAIR).agg(F.min("first_ts").alias("first_probe_ts"))
-        j = seen.join(before.withColumn("_known", F.lit(True)), PAIR, "left")
-        earlier = F.col("_known").isNull() | (
-            ~F.coalesce(F.col("first_seen_unknown"), F.lit(False))
-            & (F.col("first_seen").isNull() | (F.col("first_probe_ts") < F.col("first_seen")))
-        )
-        moved = j.where(earlier).persist()
-        self.history.append(moved.select(*PAIR, F.col("first_probe_ts").alias("first_seen")), tag)
-        former = moved.where(F.col("first_seen").isNotNull()).select(utc_date("first_seen").alias("visit_date"))
+        moved = history.sightings_to_append(changed, before).persist()
+        self.history.append(moved, tag)
+        former = moved.where(F.col("stored_first_seen").isNotNull()).select(utc_date("stored_first_seen").alias("visit_date"))
         former = former.distinct().persist()
         former.count()
         moved.unpersist()
