@@ -2,11 +2,15 @@
 of their rows: sketch bounds, approximate counts, history growth."""
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from fixtures import probes_df
+from probeflow.operators.history import pairs_to_append
 from probeflow.plans import archive, sketch
+from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -70,3 +74,15 @@ def test_stream_bloom_update_finds_every_seen_pair(spark):
     stored = tables.device_history().where("sensor_id IS NOT NULL AND device_id IS NOT NULL").select("sensor_id", "device_id")
     both = seen.unionByName(stored).distinct()
     assert bloom.sketch_contains(both, sketch).where("NOT maybe_known").count() == 0
+
+
+def test_history_keeps_the_pairs_of_every_input(spark, scratch_dir):
+    root = f"{scratch_dir}/history-{uuid.uuid4().hex}"
+    probes = probes_df(spark)
+    months = {"/landing/march": probes.where("sensor_id = 'A'"), "/landing/april": probes}
+    for path in [*months, *months]:
+        store = DeviceHistoryStore(spark, root).create()
+        tag = input_tag("probes", path)
+        store.append(pairs_to_append(months[path], store.read(exclude_tag=tag)), tag)
+    pairs = [(r.sensor_id, r.device_id) for r in DeviceHistoryStore(spark, root).create().read().collect()]
+    assert len(pairs) == len(set(pairs)) == probes.select("sensor_id", "device_id").distinct().count()
