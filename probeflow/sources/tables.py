@@ -33,12 +33,14 @@ def read_device_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_device_history_jdbc(
-    spark: SparkSession, url: str, table: str, properties: dict | None = None, num_partitions: int | None = None
+    spark: SparkSession, url: str, table: str, properties: dict | None = None, num_partitions: int | None = None,
+    first_seen_range: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Known pairs from a database table, columns named as in the Parquet form.
 
-    ``customSchema`` pins the Spark types; ``num_partitions`` lets large
-    histories be fetched in parallel by the JDBC source.
+    ``customSchema`` pins the Spark types.  A large history is fetched by
+    ``num_partitions`` tasks, each with its part of ``first_seen_range``; pairs
+    outside the range or without a time are read too.
     """
     reader = (
         spark.read.format("jdbc")
@@ -48,8 +50,11 @@ def read_device_history_jdbc(
     )
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    if num_partitions:
-        reader = reader.option("numPartitions", num_partitions)
+    if num_partitions and first_seen_range:
+        low, high = first_seen_range
+        reader = reader.options(
+            partitionColumn="first_seen", lowerBound=low, upperBound=high, numPartitions=num_partitions
+        )
     return reader.load().select("sensor_id", "device_id", "first_seen")
 
 
