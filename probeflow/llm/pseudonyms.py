@@ -22,14 +22,32 @@ FIRST_DAY, DATE_SIDES = "1900-01-01", (17, 4297)
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EDGE, STOP = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
+#: Countries by the length of their IBANs.
+IBANS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(f"(?:{names})[0-9]{{2}}(?:[ -]?[0-9A-Z]){{{size - 4}}}" for size, names in IBANS.items())
+#: Country codes of telephone numbers; all others have three digits.
+CALLING = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+#: Telephone numbers: North American, international, and with a zero before the area code.
+PHONES = [
+    rf"(?:\+1[ .-]?)?(?:\([0-9]{{3}}\) ?|{EDGE}[0-9]{{3}}[-. ])[0-9]{{3}}[-. ][0-9]{{4}}{STOP}",
+    rf"(?<![0-9A-Za-z+])\+[1-9](?:(?:[ .()-]{{0,2}}| ?/ ?)[0-9]){{6,14}}{STOP}",
+    rf"(?:\(0[0-9]{{1,4}}\) ?|{EDGE}0[0-9]{{2,4}}(?:[ -]| ?/ ?))[0-9](?:[ -]?[0-9]){{5,10}}{STOP}",
+    rf"{EDGE}0[1-9](?:[ .-][0-9]{{2}}){{4}}{STOP}",
+]
 #: What can be personal, by kind; a check of the value may follow.
 PATTERNS = {
     "mail": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": rf"{EDGE}(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{{32,64}}{STOP}",
     "address": rf"(?<![0-9A-Za-z.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
     "date": rf"{EDGE}(?:(?:19|20)[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}\.[0-9]{{2}}\.(?:19|20)[0-9]{{2}}){STOP}",
-    "card": rf"{EDGE}(?:[0-9]{{13,19}}|[0-9]{{4}}([ -])[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}){STOP}",
-    "phone": rf"(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{3}}\) ?|{EDGE}[0-9]{{3}}[-.])[0-9]{{3}}[-.][0-9]{{4}}{STOP}",
+    "iban": rf"{EDGE}(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN}){STOP}",
+    "card": rf"{EDGE}(?:[0-9]{{13,19}}|[0-9]{{4}}([ -])(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}}\1[0-9]{{4,5}})){STOP}",
+    "phone": "|".join(PHONES),
     "social": rf"{EDGE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{STOP}",
 }
 ANY = "|".join(PATTERNS.values())
@@ -82,6 +100,14 @@ def check_digit(body: Column) -> Column:
     return ((10 - luhn_sum(body) % 10) % 10).cast("string")
 
 
+def iban_check(value: Column) -> Column:
+    """The check digits that an IBAN must have, whichever it has."""
+    plain = F.regexp_replace(value, "[ -]", "")
+    chars = F.split(F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(2)), F.lit("00")), "")
+    add = lambda rest, char: F.when(char.between("0", "9"), rest * 10 + char.cast("int")).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+    return F.lpad((98 - F.aggregate(chars, F.lit(0), add)).cast("string"), 2, "0")
+
+
 def fitted(value: Column, digits: Column) -> Column:
     """``value`` with its digits, in order, taken from ``digits``."""
 
@@ -120,13 +146,16 @@ def pseudonym(value: Column, key: str) -> Column:
 
     body = F.left(digits, F.length(digits) - 1)
     card = fitted(value, let(permuted_digits(body, key), lambda new: F.concat(new, check_digit(new))))
-    ahead = F.length(digits) - 10
-    phone = fitted(value, F.concat(F.left(digits, ahead), permuted_digits(F.right(digits, F.lit(10)), key)))
+    country = F.when(value.startswith("+"), F.regexp_extract(digits, CALLING, 0)).otherwise("")
+    phone = fitted(value, F.concat(country, permuted_digits(F.substr(digits, F.length(country) + 1), key)))
+    checked = lambda new: F.concat(iban_check(fitted(value, F.concat(F.lit("00"), new))), new)
+    iban = fitted(value, let(permuted_digits(F.substr(digits, F.lit(3)), key), checked))
     return (
         F.when(whole("mail"), mail)
         .when(whole("secret"), secret)
         .when(whole("address"), address)
         .when(whole("date"), F.coalesce(date, value))
+        .when(whole("iban"), F.when(iban_check(value) == F.left(digits, F.lit(2)), iban).otherwise(value))
         .when(whole("card"), F.when(check_digit(body) == F.right(digits, F.lit(1)), card).otherwise(value))
         .when(whole("phone"), phone)
         .otherwise(fitted(value, permuted_digits(digits, key)))
@@ -138,8 +167,11 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Mail addresses (the name; the domain stays), secret hexadecimal tokens, IP
     addresses, dates from 1900 to 2099, card numbers that pass the Luhn check,
-    telephone and social security numbers.  What only looks like one, such as
-    a number that fails the check or a 31 February, stays.  Null stays null.
+    IBANs with right check digits, telephone and social security numbers.
+    Telephone numbers are known by a country code, by a zero before the area
+    code or by the North American grouping; their digits must be in groups
+    unless a country code leads.  What only looks like one, such as a number
+    that fails the check or a 31 February, stays.  Null stays null.
     """
     column = F.col(f"`{text}`")
     values = F.regexp_extract_all(column, F.lit(ANY), F.lit(0))

@@ -30,6 +30,31 @@ def test_formats(spark):
     assert all(0 <= int(x) < 256 for x in address[:-1].split(".")) and address != "10.1.2.3."
 
 
+def test_telephone_numbers_of_other_countries(spark):
+    given = ["+49 30 12345678", "555 123 4567", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "+49 30 / 1234567", "030 12345678", "01 23 45 67 89", "+1 555 123 4567"]
+    found = replaced(spark, [f"call {x}, now" for x in given])
+    for old, new in zip(given, found):
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {old}, now") and old not in new
+        assert old[0] != "+" or new[5:8] == old[:3]
+    assert found[-1] == found[1].replace("call ", "call +1 ")
+
+
+def test_cards_in_three_groups(spark):
+    spaced, whole = replaced(spark, ["3782 822463 10005", "378282246310005"])
+    assert re.fullmatch(r"\d{4} \d{6} \d{5}", spaced) and luhn(spaced)
+    assert spaced.replace(" ", "") == whole != "378282246310005"
+
+
+def test_ibans(spark):
+    rest = lambda iban: int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+    given = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29NWBK60161331926819", "AT61 1904 3002 3457 3201 BIC", "DE88370400440532013000"]
+    spaced, whole, british, austrian, wrong = replaced(spark, given)
+    assert spaced.replace(" ", "") == whole != given[1] and rest(whole) == 1 and whole[:2] == "DE"
+    assert re.fullmatch(r"GB\d\dNWBK\d{14}", british) and british != given[2] and rest(british) == 1
+    assert austrian.endswith(" BIC") and austrian != given[3] and rest(austrian[:-4].replace(" ", "")) == 1
+    assert wrong == given[4]
+
+
 def test_what_stays(spark):
     texts = ["4539578763621487", "1985-02-29", "1.2.3.4.5", "999.1.1.1", "12345", "a, b.", ""]
     assert replaced(spark, texts) == texts
