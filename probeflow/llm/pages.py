@@ -23,6 +23,8 @@ from probeflow.sources import table_path
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img input kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style noscript template title svg math iframe object select textarea button".split())
+#: Any other start tag ends the head of a page.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A start tag of the key ends an open element of the values.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -50,7 +52,11 @@ LESSONS = [
 
 
 class Page(HTMLParser):
-    """Block elements in page order, and the text pieces with the element each stands in."""
+    """Block elements in page order, and the text pieces with the element each stands in.
+
+    Tags may be left out: what cannot stand in a head ends it, and the end of an
+    element also ends the hidden ones that are still open in it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -62,6 +68,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden = []
         if self.hidden:
             if tag not in EMPTY:
                 self.hidden.append(tag)
@@ -91,9 +99,10 @@ class Page(HTMLParser):
             if tag in self.hidden:
                 while self.hidden.pop() != tag:
                     pass
-            elif tag == "head" or self.hidden[0] == "head" and tag == "html":
-                self.hidden = []
-            return
+                return
+            if tag not in ("head", "body", "html") and all(self.tag[node] != tag for node in self.open[1:]):
+                return
+            self.hidden = []
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in INLINE or tag in EMPTY or tag in ("html", "body"):
@@ -105,6 +114,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if self.hidden:
             return
         node, size = self.open[-1], len(data.strip())

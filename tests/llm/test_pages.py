@@ -3,7 +3,7 @@
 import numpy as np
 
 from probeflow.llm.boosting import train
-from probeflow.llm.pages import decode, extract, learn
+from probeflow.llm.pages import Page, decode, extract, learn
 
 SAID = "The ship left early, and nobody on the quay had seen it go; the wind came later."
 
@@ -30,6 +30,16 @@ def test_extract(spark):
     assert extract(spark.createDataFrame(odd, "text long, html string").limit(0), model).count() == 0
 
 
+def test_hidden_elements_end_without_their_end_tag():
+    seen = lambda html: " ".join("".join(text for _, text in Page(html).pieces).split())
+    assert seen("<html><head><title>T</title><meta name=a><body><p>One</p></body></html>") == "One"
+    assert seen("<head><title>T</title><style>p {}</style><p>One<p>Two") == "One Two"
+    assert seen("<head><noscript><link href=/a><body><p>One</p>") == "One"
+    for tag in ("button", "select", "noscript"):
+        assert seen(f"<body><div><{tag}>x<b>y</b></div><p>One</p></body>") == "One"
+        assert seen(f"<body><div><{tag}><div>x</div>y</{tag}>One</div></body>") == "One"
+
+
 def test_decoding_keeps_nothing_under_a_dropped_element():
     parent = [-1, 0, 1, 2, 1]
     assert decode(parent, [-1.0, 2.0, -3.0, 1.0, 1.0]) == [False, True, False, False, True]
