@@ -1,7 +1,7 @@
 """Licences of files: from their own notices, or from the licence file of the nearest directory above.
 
 Lines and paragraphs are compared with known notices by the cosine of their
-TF-IDF vectors.  Only words of the notices need looking up, and a passage whose
+TF-IDF vectors; identifiers in SPDX lines are taken as they stand.  Only words of the notices need looking up, and a passage whose
 other words alone put the threshold out of reach is not compared further.
 """
 
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,47 @@ NAMES = {
     "GPL-2.0": "the GNU General Public License, version 2",
     "GPL-3.0": "the GNU General Public License, version 3",
     "ISC": "the ISC License",
+    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "the GNU Lesser General Public License, version 3",
     "MIT": "the MIT License",
     "MPL-2.0": "the Mozilla Public License, version 2.0",
 }
 SHORT = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+#: How source files of the GNU licences begin: what is licensed, the licence and its version.
+GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+    "either version {} of the License, or (at your option) any later version."
+)
+GNU = [
+    ("GPL-2.0", "program", "General Public License", "2"),
+    ("GPL-3.0", "program", "General Public License", "3"),
+    ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "program", "Affero General Public License", "3"),
+]
+BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_TWO = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+BSD_THIRD = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission."
+)
+BSD_ADS = (
+    "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+BSD_THREE, BSD_FOUR = f"{BSD_TWO} {BSD_THIRD}", f"{BSD_TWO} {BSD_ADS} {BSD_THIRD}"
+RESERVED = "All rights reserved."
+#: Notices that also stand in texts of other licences: they count only where none of a lower number is found.
+YIELDING = {
+    BSD_THIRD: 1,
+    **{start + clauses: 2 for start in ("", f"{BSD_START} ") for clauses in (BSD_TWO, BSD_THREE, BSD_FOUR)},
+    BSD_START: 3,
+    RESERVED: 4,
+}
 #: Notices by SPDX identifier, as they stand in files and at the head of licence texts.
 NOTICES = [
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
@@ -51,25 +88,42 @@ NOTICES = [
         "subject to the following conditions:",
     ),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-2-Clause", BSD_START),
+    ("BSD-2-Clause", BSD_TWO),
+    ("BSD-2-Clause", f"{BSD_START} {BSD_TWO}"),
+    ("BSD-3-Clause", BSD_THIRD),
+    ("BSD-3-Clause", BSD_THREE),
+    ("BSD-3-Clause", f"{BSD_START} {BSD_THREE}"),
+    ("BSD-4-Clause", BSD_ADS),
+    ("BSD-4-Clause", BSD_FOUR),
+    ("BSD-4-Clause", f"{BSD_START} {BSD_FOUR}"),
+    *((name, GNU_HEADER.format(*said)) for name, *said in GNU),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("Proprietary", "All rights reserved."),
+    ("Proprietary", RESERVED),
     *((name, form.format(called)) for name, called in NAMES.items() for form in SHORT),
 ]
+#: An SPDX line, with one identifier or an expression of several.
+SPDX_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
+SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*(?P<name>{SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_NAME})*)"
 LICENSE_FILE = r"(?i)(^|/)(un)?licen[sc]e[^/]*$|(^|/)copying[^/]*$"
 
 
 class Templates(NamedTuple):
-    """Words of the notices by hash, their IDF, and one unit vector per notice."""
+    """Words of the notices by hash, their IDF, one unit vector per notice, and how far each yields to others."""
 
     hash: np.ndarray
     idf: np.ndarray
     unknown: float
     vectors: np.ndarray
+    yields: np.ndarray
 
 
 def templates(notices: list[tuple[str, str]]) -> Templates:
@@ -79,15 +133,15 @@ def templates(notices: list[tuple[str, str]]) -> Templates:
     np.add.at(count, (word, words.row), 1)
     idf = np.log((1 + len(notices)) / (1 + (count > 0).sum(1))) + 1
     weight = count * idf[:, None]
-    return Templates(key, idf, float(np.log(1 + len(notices)) + 1), weight / np.linalg.norm(weight, axis=0))
+    return Templates(key, idf, float(np.log(1 + len(notices)) + 1), weight / np.linalg.norm(weight, axis=0), np.array([YIELDING.get(text, 0) for _, text in notices]))
 
 
 def best_notice(known: Templates, row: np.ndarray, hashes: np.ndarray, passage: np.ndarray, rows: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The most similar notice of each text over its passages, and the cosine; -1 if below ``least``.
+    """The notice of each text over its passages, and the cosine less what the notice yields; -1 if none reaches ``least``.
 
     Words that no notice has count as different from each other.
     """
-    best, notice = np.zeros(rows), np.full(rows, -1)
+    best, notice = np.full(rows, -np.inf), np.full(rows, -1)
     if not len(hashes):
         return best, notice
     near = np.minimum(np.searchsorted(known.hash, hashes), len(known.hash) - 1)
@@ -106,8 +160,9 @@ def best_notice(known: Templates, row: np.ndarray, hashes: np.ndarray, passage:
         cosine = np.add.reduceat(known.vectors[word] * weight[:, None], at) / np.sqrt(own + other)[place[at], None]
         texts = np.zeros(number, np.int64)
         texts[passage] = row
-        for text, value, which in zip(texts[place[at]], cosine.max(1), cosine.argmax(1)):
-            if value >= least and value > best[text]:
+        value = np.where(cosine >= least, cosine - known.yields, -np.inf)
+        for text, value, which in zip(texts[place[at]], value.max(1), value.argmax(1)):
+            if value > best[text]:
                 best[text], notice[text] = value, which
     return best, notice
 
@@ -115,27 +170,30 @@ def best_notice(known: Templates, row: np.ndarray, hashes: np.ndarray, passage:
 def with_notice(files: DataFrame, text: str = "text", least: float = 0.8, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """Add ``notice``, the licence that a text itself names, and its ``similarity``.
 
-    Each line and each paragraph is compared; of equal similarity, the earlier
-    passage and notice count.  Null and empty texts name none.
+    The first SPDX line counts before all else.  Else each line and each
+    paragraph is compared; of equal similarity, the earlier passage and notice
+    count.  Lines without words, as in comments, part paragraphs.  Null and
+    empty texts name none.
     """
     notices = notices or NOTICES
     known = templates(notices)
 
     def function(texts: pa.Array) -> list[pa.Array]:
         data, at, words = words_of(texts, MARKS)
-        newline = data == 10
-        blank = newline.copy()
-        blank[1:] &= newline[:-1]
-        blank[:1] = False
+        ends = np.flatnonzero(data == 10)
+        wordless = np.diff(np.searchsorted(words.start, ends), prepend=0) == 0
         results = []
-        for breaks in (newline, blank):
-            passage = np.searchsorted(np.flatnonzero(breaks), words.start)
+        for breaks in (ends, ends[wordless]):
+            passage = np.searchsorted(breaks, words.start)
             change = (np.diff(passage, prepend=passage[:1]) != 0) | (np.diff(words.row, prepend=words.row[:1]) != 0)
             results.append(best_notice(known, words.row, words.hash, np.cumsum(change), len(texts), least))
         (line, first), (paragraph, second) = results
-        notice = np.where(paragraph > line, second, first).tolist()
-        score = np.maximum(line, paragraph)
-        return [pa.array([notices[n][0] if n >= 0 else None for n in notice], pa.string()), pa.array(np.where(score > 0, score, np.nan), from_pandas=True)]
+        notice = np.where(paragraph > line, second, first)
+        score = np.where(notice >= 0, np.maximum(line, paragraph) + known.yields[notice], np.nan)
+        named = pc.struct_field(pc.extract_regex(texts, SPDX_LINE), "name")
+        named = pc.replace_substring_regex(named, r"(GPL-[0-9.]+)(?:-only|-or-later|\+)", r"\1")
+        found = pa.array([notices[n][0] if n >= 0 else None for n in notice.tolist()], pa.string())
+        return [pc.coalesce(named, found), pc.if_else(pc.is_valid(named), 1.0, pa.array(score, from_pandas=True))]
 
     return map_texts(files, text, "notice string, similarity double", function)
 

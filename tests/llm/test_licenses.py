@@ -1,6 +1,6 @@
 """Licence scan: notices in texts, and inheritance from the nearest directory."""
 
-from probeflow.llm.licenses import file_licenses
+from probeflow.llm.licenses import BSD_ADS, BSD_START, BSD_THIRD, BSD_TWO, file_licenses, with_notice
 
 
 def test_notices_and_inheritance(spark):
@@ -26,3 +26,30 @@ def test_notices_and_inheritance(spark):
     assert found["ab/" + "d/" * 50 + "w.py"] == ("Proprietary", "ab/LICENSE")
     assert sorted(str(r.license) for r in rows if not r.path) == ["None", "Proprietary"]
     assert file_licenses(spark.createDataFrame(files, "path string, text string").limit(0)).count() == 0
+
+
+def test_notices_of_source_files_and_bsd_texts(spark):
+    gnu = (
+        "/*\n * Copyright (C) 2020 Jo\n *\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version.\n *\n * This program is distributed in the hope that it will be useful\n */\nint x;"
+    )
+    bsd = f"Copyright (c) 2020, Jo\nAll rights reserved.\n\n{BSD_START}\n\n{BSD_TWO}"
+    texts = {
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+        "<!-- SPDX-License-Identifier: Zlib-->": "Zlib",
+        "// SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)\nAll rights reserved.": "(GPL-2.0 OR MIT)",
+        gnu.format(3): "GPL-3.0",
+        gnu.format(2): "GPL-2.0",
+        gnu.format("2.1").replace("General", "Lesser General").replace("program", "library"): "LGPL-2.1",
+        bsd: "BSD-2-Clause",
+        f"{bsd}\n\n{BSD_THIRD}": "BSD-3-Clause",
+        f"{bsd}\n{BSD_THIRD}": "BSD-3-Clause",
+        f"{bsd}\n\n{BSD_ADS}\n\n{BSD_THIRD}": "BSD-4-Clause",
+        f"{bsd}\n{BSD_ADS}\n{BSD_THIRD}": "BSD-4-Clause",
+        bsd.replace("met:\n\n", "met:\n"): "BSD-2-Clause",
+        "All rights reserved.\nReleased under the MIT License.": "MIT",
+        "All rights reserved.\ncode": "Proprietary",
+    }
+    rows = with_notice(spark.createDataFrame([(text,) for text in texts], "text string")).collect()
+    assert {r.text: r.notice for r in rows} == texts
+    assert all(0.8 <= r.similarity <= 1.000001 for r in rows)
