@@ -169,17 +169,15 @@ def backward(w: Weights, previous: np.ndarray, ran: tuple, back: np.ndarray, gra
     gradient["input"][flat[order[begin]]] = np.add.reduceat(given.reshape(-1, 3 * hidden)[order], begin)
 
 
-def train(w: Weights, windows: Windows, moments: dict, every: int = 4, rate: float = 0.01) -> None:
+def train(w: Weights, windows: Windows, moments: dict, rate: float = 0.01) -> None:
     """One pass of truncated backpropagation with Adam steps, in place.
 
-    States carry on through all windows; one window in ``every`` is learnt from.
+    Every window is learnt from; states carry on from one to the next.
     """
     state = np.zeros((len(windows.total), w["state"].shape[0]), np.float32)
-    for number, (previous, symbol, first, _, live) in enumerate(windows):
+    for previous, symbol, first, _, live in windows:
         ran = run_states(w, previous, first, state[: previous.shape[1]])
         state = ran[0][-1]
-        if number % every:
-            continue
         gradient: Weights = {}
         _, back = predict(w, ran[0][1:][live], symbol[live], gradient)
         spread = np.zeros(ran[0][1:].shape, np.float32)

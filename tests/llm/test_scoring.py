@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from probeflow.llm.recurrent import Windows, backward, log_likelihood, predict, run_states, start_weights
+from probeflow.llm.recurrent import Windows, backward, log_likelihood, predict, run_states, start_weights, train
 from probeflow.llm.scoring import log_likelihoods
 from texts import ODD, none, odd
 
@@ -43,6 +43,14 @@ def test_windows_do_not_change_the_likelihood():
     assert math.isclose(sum(every), 1, rel_tol=1e-4)
 
 
+def test_every_part_of_a_text_is_learnt():
+    weights = start_weights(np.arange(16, 0, -1.0), 4, 5)
+    before, symbol = weights["input"].copy(), np.repeat(np.arange(16), 8)
+    train(weights, Windows(symbol, np.array([128]), 1, 32, 0), {})
+    # Weights of the output start at zero, so the first window, of symbols 0 to 3, moves only those.
+    assert (weights["input"][4:] != before[4:]).any(1).all()
+
+
 def test_base_score_and_odd_rows(spark):
     rows = log_likelihoods(odd(spark), odd(spark).where("row <= 5")).collect()
     lower = lambda text: "".join(c.lower() if c.isascii() else c for c in text or "")
