@@ -2,7 +2,7 @@
 
 The words are laid out as a trie in a table of edges, shared out over the cluster.  A
 frontier of node pairs whose ways from the root differ by one edit walks down this table, a
-letter further with each join, until each pair holds one word on either side.
+letter further with each join, until one side of a pair leads to a single word.
 """
 
 from __future__ import annotations
@@ -55,34 +55,42 @@ def count_words(docs: DataFrame, text: str = "text", min_length: int = 7) -> Dat
 
 
 def _edges(words: DataFrame) -> DataFrame:
-    """``(parent, letter, node, only)``: nodes are beginnings of words, the last one with the
-    end mark; ``only`` is the word below a node that has just one."""
+    """``(node, below)``: nodes are beginnings that several words share, ``below`` the edges from
+    there, one for each letter or end mark, with the word that an edge leads to if it is just one."""
     ended = F.concat("word", F.lit(END))
     places = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("at"), ended.alias("ended"))
     nodes = places.groupBy(F.expr("left(ended, at)").alias("node")).agg(F.min("word").alias("word"), F.count("*").alias("n"))
-    return nodes.select(F.expr("left(node, length(node) - 1)").alias("parent"), F.expr("right(node, 1)").alias("letter"), "node", F.when(F.col("n") == 1, F.col("word")).alias("only"))
+    edge = F.struct(F.expr("right(node, 1)").alias("letter"), F.when(F.col("n") == 1, F.col("word")).alias("only"))
+    shared = nodes.groupBy(F.expr("left(node, length(node) - 1)").alias("node")).agg(F.sum("n").alias("n"), F.collect_list(edge).alias("below"))
+    return shared.where("n > 1").drop("n")
 
 
 def _near_in_trie(words: DataFrame) -> DataFrame:
     """``(a, b)``: each pair of words one edit apart, once."""
     edges = saved(_edges(words), "spelling")
-    to = lambda side: edges.select(F.col("parent").alias(f"above_{side}"), F.col("letter").alias(f"letter_{side}"), F.col("node").alias(side), F.col("only").alias(f"only_{side}"))
-    state = ["a", "b", "only_a", "only_b", "added"]
+    step = lambda x, y: (F.concat("a", x).alias("a"), F.concat("b", y).alias("b"))
     # The edit itself: another letter on either side, or one that only b has.
-    replaced = to("a").where(F.col("letter_a") != END).join(to("b").where(F.col("letter_b") != END), F.expr("above_a = above_b and letter_a < letter_b"))
-    added = to("b").where(F.col("letter_b") != END).select(F.col("above_b").alias("a"), "b", F.lit(None).cast("string").alias("only_a"), "only_b", F.col("letter_b").alias("added"))
-    frontier = saved(replaced.withColumn("added", F.lit(None).cast("string")).select(state).unionByName(added), "spelling")
-    alone = F.col("only_a").isNotNull() & F.col("only_b").isNotNull()
-    done = []
-    while not (open_ := frontier.where(~alone)).isEmpty():
-        done.append(frontier.where(alone))
+    first = edges.select(F.col("node").alias("a"), F.col("node").alias("b"), "below", F.explode("below").alias("y")).where(F.col("y.letter") != END)
+    replaced = first.select("a", "b", "y", F.explode("below").alias("x")).where(f"x.letter < y.letter and x.letter <> '{END}'")
+    replaced = replaced.select(*step("x.letter", "y.letter"), F.col("x.only").alias("only_a"), F.col("y.only").alias("only_b"), F.lit("").alias("added"))
+    added = first.select(*step(F.lit(""), "y.letter"), F.lit(None).cast("string").alias("only_a"), F.col("y.only").alias("only_b"), F.col("y.letter").alias("added"))
+    frontier = saved(replaced.unionByName(added), "spelling")
+    # With one word on a side, the word to look for on the other is known.
+    several, done = "only_a is null and only_b is null", []
+    while not (open_ := frontier.where(several)).isEmpty():
+        done.append(frontier.where(f"not ({several})"))
+        side = lambda c: edges.select(F.col("node").alias(c), F.col("below").alias(f"below_{c}"))
+        ways = open_.join(side("a"), "a").join(side("b"), "b").select("a", "b", "added", "below_b", F.explode("below_a").alias("x"))
         # A letter added within a run of the same one counts as added at its end.
-        ways = open_.drop("only_a", "only_b").join(to("a").withColumnRenamed("a", "next_a"), F.expr("a = above_a and not letter_a <=> added"))
-        ways = ways.select(F.col("next_a").alias("a"), "only_a", F.concat("b", "letter_a").alias("b"))
-        frontier = saved(ways.join(to("b"), "b").withColumn("added", F.lit(None).cast("string")).select(state), "spelling")
-    ends = reduce(DataFrame.unionByName, [*done, frontier.where(alone)])
-    same_rest = F.expr("substr(only_a, length(a) + 1) = substr(only_b, length(b) + 1)")
-    return ends.where(same_rest).select(F.col("only_a").alias("a"), F.col("only_b").alias("b"))
+        ways = ways.where("x.letter <> added").select("a", "b", "x", F.explode("below_b").alias("y")).where("x.letter = y.letter")
+        ways = ways.select(*step("x.letter", "y.letter"), F.col("x.only").alias("only_a"), F.col("y.only").alias("only_b"), F.lit("").alias("added"))
+        frontier = saved(ways, "spelling")
+    ends = reduce(DataFrame.unionByName, [*done, frontier.where(f"not ({several})")])
+    from_a = ends.where("only_a is not null").selectExpr("only_a as a", f"rtrim('{END}', b) || substr(only_a, length(a) + 1) as b", "only_b")
+    from_b = ends.where("only_a is null").selectExpr(f"rtrim('{END}', a) || substr(only_b, length(b) + 1) as a", "only_b as b", "added", "substr(only_b, length(b) + 1, 1) as next")
+    sought = from_a.where("only_b is null").select("b", "a").unionByName(from_b.where("added = '' or next <> added").select(F.col("a").alias("b"), F.col("b").alias("a")))
+    found = sought.join(words.select(F.col("word").alias("b")), "b", "left_semi")
+    return from_a.where("b = only_b").select("a", "b").unionByName(found)
 
 
 def _without_each_letter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
