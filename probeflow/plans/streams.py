@@ -14,18 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow import session
-from probeflow.operators import late, visits
-from probeflow.operators.parse import accepted_probes, parse_lines
+from probeflow.operators import reports, visits
 from probeflow.plans.common import Tables, run_dir
 from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
 from probeflow.streaming import jobs
-from probeflow.streaming.late import DAILY_DELAY, HOURLY_DELAY
+from probeflow.streaming.late import WatermarkedVisits
 from probeflow.streaming.sources import feed_stream
 
-DAY_SECONDS = 24 * 3600
-HOUR_SECONDS = 3600
-
-
 def _feed(t: Tables) -> DataFrame:
     return feed_stream(t.spark, t.path("probe_lines"))
 
@@ -95,13 +90,13 @@ def stream_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.table.read()
 
 
-def _feed_in_halves(t: Tables, path: str, batches: int = 1) -> Iterator[DataFrame]:
+def _feed_in_halves(t: Tables, path: str, batches: int = 1, by: str = "seq") -> Iterator[DataFrame]:
     """The feed as a stream that ends half-way through, then the same stream once
     the other half has arrived; each half takes so many micro-batches."""
     lines = t.probe_lines()
-    half = lines.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    for arrived in (F.col("seq") <= half, F.col("seq") > half):
-        lines.where(arrived).repartitionByRange(batches, "seq").write.mode("append").parquet(path)
+    half = lines.agg(F.percentile_approx(by, 0.5)).first()[0]
+    for arrived in (F.col(by) <= half, F.col(by) > half):
+        lines.where(arrived).repartitionByRange(batches, by).write.mode("append").parquet(path)
         yield feed_stream(t.spark, path, max_files_per_trigger=1)
 
 
@@ -172,22 +167,26 @@ def stream_new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream.new_returning.read()
 
 
+def _late_visits(t: Tables, name: str, hourly: bool) -> DataFrame:
+    """Visits under a watermark; the jobs are stopped half-way through the feed and taken up by new ones."""
+    root = run_dir(t.spark, name)
+    for feed in _feed_in_halves(t, root + "/feed", by="batch_id"):
+        job = WatermarkedVisits(t.spark, root, hourly=hourly)
+        for query in job.run_available(feed):
+            _run(query)
+    return job.visits.read()
+
+
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily visits of a feed replayed one arrival batch per micro-batch under
-    a 24-hour watermark: probes at or before the watermark are dropped.  The
-    live job is :mod:`probeflow.streaming.late`; this replay states its
-    result over the whole feed in batch form."""
-    probes = Tables(spark, tables_dir).feed_probes()
-    return visits.daily_visits(late.kept_by_watermark(probes, DAY_SECONDS))
+    """Daily visits without the probes that arrive over 24 hours behind the newest
+    probe time; the state of dates that are over is evicted."""
+    return _late_visits(Tables(spark, tables_dir), "stream_late_data", hourly=False)
 
 
 def stream_late_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly traffic under a 60-minute watermark, replayed one arrival batch
-    per micro-batch (see :func:`stream_late_data`)."""
-    from probeflow.operators import reports
-
-    probes = Tables(spark, tables_dir).feed_probes()
-    return reports.hourly_traffic(visits.hourly_visits(late.kept_by_watermark(probes, HOUR_SECONDS)))
+    """Hourly traffic without the probes that arrive over 60 minutes behind the newest
+    probe time; the state of hours that are over is evicted."""
+    return reports.hourly_traffic(_late_visits(Tables(spark, tables_dir), "stream_late_hourly", hourly=True))
 
 
 def stream_peak_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,6 @@ from probeflow.operators.parse import accepted_probes, parse_lines
 from probeflow.operators.visits import HOURLY_VISIT_KEY, VISIT_KEY, with_visit_date, with_visit_hour
 from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
 from probeflow.sinks.report_table import ReportTable
-from probeflow.streaming.late import late_visit_updates
 from probeflow.streaming.visit_table import VisitTable
 
 REFRESH_INTERVAL = "30 seconds"
@@ -137,7 +136,6 @@ class VisitStream:
         reports_: list[Report] | None = None,
         history_store: DeviceHistoryStore | None = None,
         new_returning_path: str | None = None,
-        late_delay: str | None = None,
         visit_buckets: int = 1,
         keep_rejects: bool = True,
     ):
@@ -150,7 +148,6 @@ class VisitStream:
         self.checkpoint = checkpoint
         # Epochs are numbered anew by each checkpoint, while a history may outlive many.
         self.history_tag = input_tag("feed", checkpoint)
-        self.late_delay = late_delay
         self.reports = list(reports_ or [])
         self.history = history_store
         self.new_returning = (
@@ -158,8 +155,6 @@ class VisitStream:
         )
 
     def visit_updates(self, feed: DataFrame) -> DataFrame:
-        if self.late_delay:
-            return late_visit_updates(feed, hourly=self.hourly, delay=self.late_delay)
         probes = accepted_probes(parse_lines(feed))
         keyed = with_visit_hour(probes) if self.hourly else with_visit_date(probes)
         key = HOURLY_VISIT_KEY if self.hourly else VISIT_KEY
@@ -168,9 +163,6 @@ class VisitStream:
         )
 
     def start(self, feed: DataFrame, available_now: bool = False) -> "RunningJob":
-        if self.late_delay:
-            # Otherwise late probes are held against the watermark of the micro-batch before.
-            self.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
         visits = (
             self.visit_updates(feed)
             .writeStream.outputMode("update")

@@ -1,93 +1,138 @@
-"""Visits with bounded state: an event-time watermark drops late probes and
-evicts the state of dates (or hours) it has passed.
-
-The watermark trails the newest probe time by ``delay`` (24 hours for daily
-visits, 60 minutes for hourly ones, the idle timeouts of the original jobs).
-Spark drops probes at or before the watermark of their micro-batch before
-they reach the state function; the function keeps ``(count, first, last)``
-per visit and sets an event-time timeout at the end of the visit's date or
-hour, so state is removed once no probe can reach it any more.
+"""Visits with bounded state: what arrives too late is dropped, and what is over is forgotten.
+
+The watermark trails the newest probe time by a delay: 24 hours for daily visits and 60
+minutes for hourly ones, the idle timeouts of the original jobs.  Two streams work in a row:
+
+* :class:`OnTimeFeed` compares each probe with the newest time among all earlier arrival
+  batches and passes on those that are on time.  It carries that time in a small stored
+  table, so a micro-batch may hold any number of arrival batches, or part of one.
+* :class:`WatermarkedVisits` counts them in Spark's state store under the same watermark,
+  which evicts the visits of dates (or hours) that it has passed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
+from probeflow import schemas
+from probeflow.functions.time import utc_date, utc_hour
 from probeflow.operators.parse import accepted_probes, parse_lines
-from probeflow.operators.visits import HOURLY_VISIT_KEY, VISIT_KEY, with_visit_date, with_visit_hour
+from probeflow.sinks.snapshots import SnapshotTable
+from probeflow.streaming.visit_table import VisitTable
 
 DAILY_DELAY = "24 hours"
 HOURLY_DELAY = "60 minutes"
 
-_STATE = "probe_count long, first_us long, last_us long"
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _end_of_key_ms(key, hourly: bool) -> int:
-    day = key[1]
-    days = (day - _EPOCH).days
-    if hourly:
-        return (days * 86400 + (int(key[2]) + 1) * 3600) * 1000
-    return (days + 1) * 86400 * 1000
-
-
-def _visit_state(hourly: bool):
-    cols = HOURLY_VISIT_KEY if hourly else VISIT_KEY
-
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        count, first, last = state.get if state.exists else (0, None, None)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            count += len(pdf)
-            lo, hi = int(pdf["ts_us"].min()), int(pdf["ts_us"].max())
-            first = lo if first is None else min(first, lo)
-            last = hi if last is None else max(last, hi)
-        if count == 0:
-            return
-        state.update((count, first, last))
-        state.setTimeoutTimestamp(max(_end_of_key_ms(key, hourly), state.getCurrentWatermarkMs() + 1))
-        row = dict(zip(cols, key))
-        row.update(probe_count=count, first_us=first, last_us=last)
-        yield pd.DataFrame([row])
-
-    return update
-
-
-def late_visit_updates(feed: DataFrame, hourly: bool = False, delay: str | None = None) -> DataFrame:
-    """Changed visits (cumulative values) of the accepted probes of a feed
-    stream, with late probes dropped and passed dates evicted."""
-    probes = accepted_probes(parse_lines(feed))
-    keyed = with_visit_hour(probes) if hourly else with_visit_date(probes)
-    cols = HOURLY_VISIT_KEY if hourly else VISIT_KEY
-    key_schema = (
-        "sensor_id string, visit_date date, visit_hour int, device_id string"
-        if hourly
-        else "sensor_id string, visit_date date, device_id string"
-    )
-    out = (
-        keyed.withColumn("ts_us", F.unix_micros("ts"))
-        .withWatermark("ts", delay or (HOURLY_DELAY if hourly else DAILY_DELAY))
-        .groupBy(*cols)
-        .applyInPandasWithState(
-            _visit_state(hourly),
-            f"{key_schema}, probe_count long, first_us long, last_us long",
-            _STATE,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
+#: After each micro-batch: its last arrival batch, and the newest probe time (microseconds)
+#: before that arrival batch and with it.
+MARKS = StructType([StructField(c, LongType()) for c in ("epoch", "batch_id", "newest_before", "newest")])
+
+
+class OnTimeFeed:
+    """The probes of a feed that arrive before their watermark, as a folder of micro-batches.
+
+    A probe is late if its time is at or before the newest one of all earlier arrival batches
+    less ``delay``; the first arrival batch has no late ones.  Arrival batches must come in order.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, delay: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.delay = delay
+        self.marks = SnapshotTable(spark, self.root + "/marks", MARKS, date=None).create()
+
+    def _folder(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/probes/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def start(self, feed: DataFrame, available_now: bool = False) -> StreamingQuery:
+        files, probes = self._folder("")
+        files.mkdirs(probes)
+        writer = feed.writeStream.option("checkpointLocation", self.root + "/checkpoint").foreachBatch(self.process_batch)
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+    def process_batch(self, lines: DataFrame, epoch: int) -> None:
+        probes = accepted_probes(parse_lines(lines)).persist()
+        try:
+            # What an earlier attempt at this micro-batch has left is not looked at.
+            last = self.marks.read().where(F.col("epoch") < epoch).orderBy(F.desc("epoch")).first()
+            marks = self._batch_marks(probes, last).persist()
+            self._publish(self._on_time(probes, marks), epoch)
+            new = marks.orderBy(F.desc("batch_id")).select("batch_id", "newest_before", F.greatest("newest_before", "newest")).first()
+            rows = [tuple(last)] if last else []
+            self.marks.replace(self.spark.createDataFrame([*rows, (epoch, *new)] if new else rows, MARKS))
+            marks.unpersist()
+        finally:
+            probes.unpersist()
+
+    def _batch_marks(self, probes: DataFrame, last) -> DataFrame:
+        """``(batch_id, newest, newest_before)``, one row for each arrival batch."""
+        newest = probes.groupBy("batch_id").agg(F.max(F.unix_micros("ts")).alias("newest"))
+        earlier = F.max("newest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        if last is None:
+            return newest.select("batch_id", "newest", earlier.alias("newest_before"))
+        # The last micro-batch may have ended within this arrival batch.
+        goes_on = F.col("batch_id") == last.batch_id
+        stored = F.when(goes_on, F.lit(last.newest_before)).otherwise(F.lit(last.newest)).cast("long")
+        return newest.select("batch_id", F.when(goes_on, F.greatest("newest", F.lit(last.newest))).otherwise(F.col("newest")).alias("newest"), F.greatest(stored, earlier).alias("newest_before"))
+
+    def _on_time(self, probes: DataFrame, marks: DataFrame) -> DataFrame:
+        watermark = F.timestamp_micros("newest_before") - F.expr(f"interval {self.delay}")
+        return probes.join(marks.drop("newest"), "batch_id").where(F.col("newest_before").isNull() | (F.col("ts") > watermark)).select(*schemas.PROBES.fieldNames())
+
+    def _publish(self, probes: DataFrame, epoch: int) -> None:
+        """Show all files of a micro-batch at once; one that is there already is complete."""
+        files, final = self._folder(f"epoch={epoch}")
+        if not files.exists(final):
+            _, draft = self._folder(f".epoch-{epoch}")
+            probes.write.mode("overwrite").parquet(draft.toString())
+            files.rename(draft, final)
+
+    def read_stream(self) -> DataFrame:
+        return self.spark.readStream.schema(schemas.PROBES).parquet(self.root + "/probes")
+
+
+class WatermarkedVisits:
+    """Daily or hourly visits of the probes that are on time, kept under ``root``.
+
+    A job built over the folder of a stopped one, in any process, goes on where that ended.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, hourly: bool = False, delay: str | None = None):
+        self.root = root.rstrip("/")
+        self.hourly = hourly
+        self.delay = delay or (HOURLY_DELAY if hourly else DAILY_DELAY)
+        self.on_time = OnTimeFeed(spark, self.root + "/on_time", self.delay)
+        self.visits = VisitTable(spark, self.root + "/visits", hourly=hourly).create()
+
+    def updates(self) -> DataFrame:
+        """Changed visits with their values so far."""
+        day = F.col("period.start")
+        hour = [utc_hour(day).alias("visit_hour")] if self.hourly else []
+        counted = (
+            self.on_time.read_stream()
+            .withWatermark("ts", self.delay)
+            .groupBy(F.window("ts", "1 hour" if self.hourly else "1 day").alias("period"), "sensor_id", "device_id")
+            .agg(F.count("*").alias("probe_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         )
-    )
-    return out.select(
-        *cols,
-        "probe_count",
-        F.timestamp_micros("first_us").alias("first_ts"),
-        F.timestamp_micros("last_us").alias("last_ts"),
-    )
+        return counted.select("sensor_id", utc_date(day).alias("visit_date"), *hour, "device_id", "probe_count", "first_ts", "last_ts")
+
+    def start(self, available_now: bool = False) -> StreamingQuery:
+        writer = (
+            self.updates()
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", self.root + "/checkpoint")
+            .foreachBatch(lambda changed, epoch: self.visits.merge(changed))
+        )
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+    def run_available(self, feed: DataFrame) -> list[StreamingQuery]:
+        """Take in all of ``feed`` that has landed, and return the ended queries."""
+        queries = []
+        for start in (lambda: self.on_time.start(feed, available_now=True), lambda: self.start(available_now=True)):
+            queries.append(start())
+            queries[-1].awaitTermination()
+        return queries

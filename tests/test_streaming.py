@@ -10,6 +10,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from compare import assert_same_rows, spark_rows
 from fixtures import VISIT_PROBES, as_dict
@@ -17,6 +18,7 @@ from probeflow.operators import dwell, reports, visits
 from probeflow.operators.parse import parse_probes
 from probeflow.sinks.history_store import DeviceHistoryStore
 from probeflow.streaming import jobs
+from probeflow.streaming.late import OnTimeFeed, WatermarkedVisits
 from probeflow.streaming.sources import feed_stream
 
 SCHEMA = pa.schema(
@@ -112,56 +114,44 @@ def test_traffic_and_new_returning_streams(spark):
     assert str(final[("A", "d4")])[:19].endswith("11:03:00")
 
 
-def test_watermark_drops_late_probes(spark):
+LATE = ["2017-03-07 10:00:00", "2017-03-08 10:00:00", "2017-03-07 10:20:00", "2017-03-10 10:00:00", "2017-03-10 10:05:00", "2017-03-07 10:40:00"]
+
+
+@pytest.mark.parametrize("files", [[1, 1, 1, 1, 1, 1], [3, 3], [6], [2, 4]])
+def test_watermark_drops_late_probes(spark, files):
+    # However arrival batches are dealt into micro-batches, and whenever the job restarts.
     root = tempfile.mkdtemp(prefix="stream-")
-    feed = os.path.join(root, "feed")
+    feed = root + "/feed"
     os.makedirs(feed)
-    times = [
-        "2017-03-07 10:00:00",
-        "2017-03-08 10:00:00",
-        "2017-03-07 10:20:00",
-        "2017-03-10 10:00:00",
-        "2017-03-10 10:05:00",
-        "2017-03-07 10:40:00",
-    ]
-    for i, ts in enumerate(times):
-        land(feed, f"b{i}.parquet", [(i + 1, i, f"A\t{ts}\td1\t-60")])
-    late = jobs.VisitStream(spark, root + "/late", root + "/cp-late", late_delay="24 hours")
-    run(late.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
-    keep = {str(r.visit_date): (r.probe_count, r.first_ts, r.last_ts) for r in late.visits.read().collect()}
-    n, first, last = keep["2017-03-07"]
-    assert n == 2 and (last - first).total_seconds() == 20 * 60
-    free = jobs.VisitStream(spark, root + "/all", root + "/cp-all")
-    run(free.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
-    n, first, last = {str(r.visit_date): (r.probe_count, r.first_ts, r.last_ts) for r in free.visits.read().collect()}["2017-03-07"]
-    assert n == 3 and (last - first).total_seconds() == 40 * 60
-
-
-def test_watermark_applies_to_the_next_micro_batch(spark):
+    rows = [(i + 1, i, f"A\t{ts}\td1\t-60") for i, ts in enumerate(LATE)]
+    for n in files:
+        land(feed, f"f{rows[0][0]}.parquet", rows[:n])
+        rows = rows[n:]
+        job = WatermarkedVisits(spark, root + "/late")
+        queries = job.run_available(feed_stream(spark, feed, max_files_per_trigger=1))
+    keep = {str(r.visit_date): (r.probe_count, r.last_ts - r.first_ts) for r in job.visits.read().collect()}
+    assert {day: n for day, (n, _) in keep.items()} == {"2017-03-07": 2, "2017-03-08": 1, "2017-03-10": 2}
+    assert keep["2017-03-07"][1] == dt.timedelta(minutes=20)
+    # Only the last date is still in the state store.
+    assert queries[1].lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_watermark_within_an_arrival_batch(spark):
+    # A batch does not count towards its own watermark, even if a restart splits it.
     root = tempfile.mkdtemp(prefix="stream-")
-    feed = os.path.join(root, "feed")
+    feed = root + "/feed"
     os.makedirs(feed)
-    for i, ts in enumerate(["2017-03-07 10:00:00", "2017-03-10 10:00:00", "2017-03-07 10:40:00"]):
-        land(feed, f"b{i}.parquet", [(i + 1, i, f"A\t{ts}\td1\t-60")])
-    for hourly in (False, True):
-        name = f"{root}/{hourly}"
-        late = jobs.VisitStream(spark, name, name + "-cp", hourly=hourly, late_delay="60 minutes" if hourly else "24 hours")
-        run(late.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
-        assert {str(r.visit_date): r.probe_count for r in late.visits.read().collect()} == {"2017-03-07": 1, "2017-03-10": 1}
-
-
-def test_watermark_batch_form_matches_stream(spark):
-    from probeflow.operators.late import kept_by_watermark
-    from fixtures import t
-
-    times = ["2017-03-07 10:00:00", "2017-03-08 10:00:00", "2017-03-07 10:20:00", "2017-03-10 10:00:00", "2017-03-10 10:05:00", "2017-03-07 10:40:00"]
-    probes = spark.createDataFrame(
-        [(i + 1, i, "A", t(ts), "d1", -60) for i, ts in enumerate(times)],
-        "seq long, batch_id long, sensor_id string, ts timestamp, device_id string, rssi int",
-    )
-    v = visits.daily_visits(kept_by_watermark(probes, 24 * 3600))
-    got = {str(r.visit_date): r.probe_count for r in v.collect()}
-    assert got == {"2017-03-07": 2, "2017-03-08": 1, "2017-03-10": 2}
+    rows = [(1, 0, "08:00"), (2, 1, "12:00"), (3, 1, "07:30"), (4, 1, "06:59"), (5, 2, "10:59"), (6, 2, "11:01")]
+    for part in (rows[:2], rows[2:]):
+        land(feed, f"f{part[0][0]}.parquet", [(seq, b, f"A\t2017-03-07 {clock}:00\td{seq}\t-60") for seq, b, clock in part])
+        on_time = OnTimeFeed(spark, root + "/late", "60 minutes")
+        run(on_time.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
+    kept = spark.read.parquet(root + "/late/probes")
+    assert {r.seq for r in kept.collect()} == {1, 2, 3, 6}
+    # A micro-batch that is done again changes nothing.
+    on_time.process_batch(spark.read.parquet(feed).where("seq > 2"), 1)
+    assert sorted(r.seq for r in spark.read.parquet(root + "/late/probes").collect()) == [1, 2, 3, 6]
+    assert max(on_time.marks.read().collect()).newest == int(dt.datetime(2017, 3, 7, 12, tzinfo=dt.timezone.utc).timestamp()) * 10**6
 
 
 def test_feed_parser_writes_each_line_once(spark):
