@@ -3,6 +3,8 @@ device history (``device_history``)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ def new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = history_store(t, "new_returning")
     probes = t.probe_archive()
-    known = store.read(exclude_tag=ARCHIVE_TAG)
+    known = store.read()
     flagged = history.flag_visits(visits.daily_visits(probes), history.known_pairs(known))
     out = write_report(reports.new_returning(flagged), run_dir(spark, "new_returning"), schemas.NEWOLD_REPORT)
     store.append(history.pairs_to_append(probes, known), ARCHIVE_TAG)
@@ -133,14 +135,13 @@ def first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.first_sightings(Tables(spark, tables_dir).probe_archive())
 
 
-def history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of the probes missing from the history, with their first probe
-    time, appended to a writable copy of the history; returns the appended rows."""
+def history_append(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Pairs of the probes missing from the history, with their first probe time, appended
+    to it; returns the appended rows.  The history at ``history_path`` lasts from run to run,
+    so that a second run over the same probes finds nothing; without it, each run has its own."""
     t = Tables(spark, tables_dir)
-    store = history_store(t, "history_append")
-    rows = history.pairs_to_append(t.probe_archive(), store.read(exclude_tag=ARCHIVE_TAG))
-    store.append(rows, ARCHIVE_TAG)
-    return store.appended().where(F.col("tag") == ARCHIVE_TAG).select("sensor_id", "device_id", "first_seen")
+    store = history_store(t, "history_append", history_path)
+    return store.append(history.pairs_to_append(t.probe_archive(), store.read()), f"run-{uuid.uuid4().hex}")
 
 
 def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

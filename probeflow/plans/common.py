@@ -57,6 +57,7 @@ def write_report(df: DataFrame, path: str, schema, partition_cols=("visit_date",
     return read_table(df.sparkSession, path, schema).select(*schema.fieldNames())
 
 
-def history_store(tables: Tables, job: str) -> DeviceHistoryStore:
-    """A writable history over the stored ``device_history`` for one run."""
-    return DeviceHistoryStore(tables.spark, run_dir(tables.spark, job) + "/device_history", tables.device_history()).create()
+def history_store(tables: Tables, job: str, path: str | None = None) -> DeviceHistoryStore:
+    """A history that starts from the stored ``device_history`` and can grow: the lasting one
+    at ``path``, or one for this run only."""
+    return DeviceHistoryStore(tables.spark, path or run_dir(tables.spark, job) + "/device_history", tables.device_history())

@@ -124,7 +124,7 @@ def as_written_new_returning_report(spark: SparkSession, tables_dir: str) -> Dat
     inserting probe's pair is appended to the history."""
     t = Tables(spark, tables_dir)
     store = history_store(t, "as_written_new_returning")
-    known = store.read(exclude_tag=FEED_TAG)
+    known = store.read()
     probes = t.feed_probes()
     incoming = peaks.peak_new_returning(peaks.running_visit_state(probes, known))
     _, keys, measures = schemas.REPORTS["newold_report"]

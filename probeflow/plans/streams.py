@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from probeflow import session
 from probeflow.operators import reports, visits
-from probeflow.plans.common import Tables, run_dir
+from probeflow.plans.common import Tables, history_store, run_dir
 from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
 from probeflow.streaming import jobs
 from probeflow.streaming.late import WatermarkedVisits
@@ -41,53 +41,31 @@ def stream_parse_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return probes
 
 
-def _visit_stream(t: Tables, name: str, **kwargs) -> tuple[jobs.VisitStream, str]:
-    root = run_dir(t.spark, name)
-    stream = jobs.VisitStream(t.spark, root + "/visits", root + "/checkpoint", **kwargs)
-    return stream, root
+def _visit_stream(t: Tables, name: str, **kwargs) -> jobs.VisitStream:
+    """The visit job of a fresh folder, after all of the feed."""
+    stream = jobs.VisitStream(t.spark, run_dir(t.spark, name), **kwargs)
+    _run(stream.start(_feed(t), available_now=True))
+    return stream
 
 
 def stream_daily_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visit table kept live from the feed."""
-    t = Tables(spark, tables_dir)
-    stream, _ = _visit_stream(t, "stream_daily_visits")
-    _run(stream.start(_feed(t), available_now=True))
-    return stream.visits.read()
+    return _visit_stream(Tables(spark, tables_dir), "stream_daily_visits").visits.read()
 
 
 def stream_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily traffic kept current from the feed."""
-    t = Tables(spark, tables_dir)
-    root = run_dir(spark, "stream_daily_traffic")
-    report = jobs.traffic_report(spark, root + "/traffic_report")
-    stream = jobs.VisitStream(spark, root + "/visits", root + "/checkpoint", reports_=[report])
-    _run(stream.start(_feed(t), available_now=True))
-    return report.table.read()
+    return _visit_stream(Tables(spark, tables_dir), "stream_daily_traffic").traffic()
 
 
 def stream_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly traffic kept current from the feed."""
-    t = Tables(spark, tables_dir)
-    root = run_dir(spark, "stream_hourly_traffic")
-    report = jobs.traffic_report(spark, root + "/hourly_report", hourly=True)
-    stream = jobs.VisitStream(spark, root + "/visits", root + "/checkpoint", hourly=True, reports_=[report])
-    _run(stream.start(_feed(t), available_now=True))
-    return report.table.read()
-
-
-def dwell_stream(spark: SparkSession, root: str) -> tuple[jobs.VisitStream, jobs.Report]:
-    """The main dwell job: visit state, visit table and dwell report under ``root``."""
-    report = jobs.dwell_report(spark, root + "/dwell_report")
-    stream = jobs.VisitStream(spark, root + "/visits", root + "/checkpoint", reports_=[report])
-    return stream, report
+    return _visit_stream(Tables(spark, tables_dir), "stream_hourly_traffic", hourly=True).traffic()
 
 
 def stream_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Footfall, in-store visitors and average dwell kept current from the feed."""
-    t = Tables(spark, tables_dir)
-    stream, report = dwell_stream(spark, run_dir(spark, "stream_daily_dwell"))
-    _run(stream.start(_feed(t), available_now=True))
-    return report.table.read()
+    return _visit_stream(Tables(spark, tables_dir), "stream_daily_dwell").dwell()
 
 
 def _feed_in_halves(t: Tables, path: str, batches: int = 1, by: str = "seq") -> Iterator[DataFrame]:
@@ -106,32 +84,22 @@ def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = run_dir(spark, "stream_restart")
     for feed in _feed_in_halves(t, root + "/feed", batches=2):
-        stream, report = dwell_stream(spark, root)
+        stream = jobs.VisitStream(spark, root)
         _run(stream.start(feed, available_now=True))
-    return report.table.read()
+    return stream.dwell()
 
 
 def report_streams(t: Tables, root: str) -> tuple[jobs.VisitStream, jobs.VisitStream]:
-    """All reports under ``root``, kept by a daily and an hourly job; opened as
+    """The daily and the hourly job that keep all reports under ``root``; opened as
     stored if they are there already."""
-    store = DeviceHistoryStore(t.spark, root + "/device_history", t.device_history()).create()
-    daily = jobs.VisitStream(
-        t.spark,
-        root + "/visits",
-        root + "/checkpoint",
-        reports_=[jobs.traffic_report(t.spark, root + "/traffic_report"), jobs.dwell_report(t.spark, root + "/dwell_report")],
-        history_store=store,
-        new_returning_path=root + "/newold_report",
-    )
-    hourly = jobs.VisitStream(
-        t.spark,
-        root + "/hourly_visits",
-        root + "/hourly_checkpoint",
-        hourly=True,
-        reports_=[jobs.traffic_report(t.spark, root + "/hourly_report", hourly=True)],
-        keep_rejects=False,
-    )
-    return daily, hourly
+    store = DeviceHistoryStore(t.spark, root + "/device_history", t.device_history())
+    return jobs.VisitStream(t.spark, root + "/daily", history=store), jobs.VisitStream(t.spark, root + "/hourly", hourly=True, keep_rejects=False)
+
+
+def daily_measures(stream: jobs.VisitStream) -> DataFrame:
+    """The daily measures of all reports side by side."""
+    key = ["sensor_id", "visit_date"]
+    return stream.traffic().join(stream.dwell(), key).join(stream.new_returning(), key)
 
 
 def live_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,28 +111,20 @@ def live_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "live_after_backfill")
     tag = input_tag("probe_archive", t.path("probe_archive"))
     daily, hourly = report_streams(t, root)
-    daily.backfill(t.archive_visits(), tag)
-    hourly.backfill(visits.hourly_visits(t.probe_archive()), tag)
+    daily.take_in(t.archive_visits(), tag)
+    hourly.take_in(visits.hourly_visits(t.probe_archive()), tag)
     for feed in _feed_in_halves(t, root + "/feed"):
         daily, hourly = report_streams(t, root)
         for stream in (daily, hourly):
             _run(stream.start(feed, available_now=True))
-    traffic, stays = (report.table.read() for report in daily.reports)
-    key = ["sensor_id", "visit_date"]
-    return traffic.join(stays, key).join(daily.new_returning.read(), key)
+    return daily_measures(daily)
 
 
 def stream_new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and returning devices kept current from the feed, growing the device
     history as new pairs appear."""
     t = Tables(spark, tables_dir)
-    root = run_dir(spark, "stream_new_returning")
-    store = DeviceHistoryStore(spark, root + "/device_history", t.device_history()).create()
-    stream = jobs.VisitStream(
-        spark, root + "/visits", root + "/checkpoint", history_store=store, new_returning_path=root + "/newold_report"
-    )
-    _run(stream.start(_feed(t), available_now=True))
-    return stream.new_returning.read()
+    return _visit_stream(t, "stream_new_returning", history=history_store(t, "stream_new_returning")).new_returning()
 
 
 def _late_visits(t: Tables, name: str, hourly: bool) -> DataFrame:
@@ -207,7 +167,7 @@ def stream_peak_new_returning(spark: SparkSession, tables_dir: str) -> DataFrame
 
     t = Tables(spark, tables_dir)
     root = run_dir(spark, "stream_peak_new_returning")
-    store = DeviceHistoryStore(spark, root + "/device_history", t.device_history()).create()
+    store = DeviceHistoryStore(spark, root + "/device_history", t.device_history())
     job = ArrivalStateStream(spark, root, "newold_report", history=store)
     _run(job.start(_feed(t), available_now=True))
     return job.report.read()

@@ -1,10 +1,7 @@
-"""The device history as a base snapshot plus append-only deltas.
+"""The device history: a stored base that is only read, and the pairs that jobs have added.
 
-The base is any stored history (read-only to this package).  New pairs are
-appended under ``<root>/appends/tag=<tag>``, one folder per input batch; a
-retried or repeated batch rewrites its own folder with the same rows, so no
-pair is appended twice.  :func:`DeviceHistoryStore.read` returns base and
-deltas together; compaction into a new base is ``history_refresh``.
+Each input adds its pairs once, however often it is taken in (see
+:mod:`probeflow.sinks.growing`).  A history folder may outlive any number of jobs.
 """
 
 from __future__ import annotations
@@ -12,12 +9,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from probeflow import schemas
-
-APPEND_SCHEMA = StructType(list(schemas.DEVICE_HISTORY.fields) + [StructField("tag", StringType(), True)])
+from probeflow.sinks.growing import GrowingTable
 
 
 def safe_tag(tag: str) -> str:
@@ -33,37 +27,24 @@ def input_tag(name: str, path: str) -> str:
 
 class DeviceHistoryStore:
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.base = base
-        self.appends_path = f"{self.root}/appends"
-
-    def create(self) -> "DeviceHistoryStore":
-        """Open the stored appends, or start an empty append folder."""
-        empty = self.spark.createDataFrame([], APPEND_SCHEMA)
-        empty.write.mode("ignore").partitionBy("tag").parquet(self.appends_path)
-        return self
+        self.added = GrowingTable(spark, root.rstrip("/") + "/added", schemas.DEVICE_HISTORY, ["sensor_id", "device_id"], {"first_seen": "min"})
 
-    def appended(self, exclude_tag: str | None = None) -> DataFrame:
-        df = self.spark.read.schema(APPEND_SCHEMA).parquet(self.appends_path)
-        if exclude_tag is not None:
-            df = df.where(F.col("tag") != F.lit(safe_tag(exclude_tag)))
-        return df
+    def appended(self, without: tuple[str, int] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The pairs added by jobs, each with its earliest time."""
+        return self.added.read(without, only)
 
-    def read(self, exclude_tag: str | None = None) -> DataFrame:
-        """``(sensor_id, device_id, first_seen)`` of base and appended rows."""
-        cols = ["sensor_id", "device_id", "first_seen"]
-        delta = self.appended(exclude_tag).select(*cols)
+    def read(self, without: tuple[str, int] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """``(sensor_id, device_id, first_seen)`` of base and added rows, on request without
+        those of one input, or only of the pairs in ``only``."""
+        added = self.appended(without, only)
         if self.base is None:
-            return delta
-        return self.base.select(*cols).unionByName(delta)
-
-    def append(self, rows: DataFrame, tag: str) -> None:
-        """Store ``rows`` as the delta of batch ``tag``, replacing any earlier
-        attempt of the same batch.  ``rows`` must not be computed from this
-        batch's own delta (see :meth:`read` with ``exclude_tag``)."""
-        (
-            rows.select("sensor_id", "device_id", "first_seen")
-            .write.mode("overwrite")
-            .parquet(f"{self.appends_path}/tag={safe_tag(tag)}")
-        )
+            return added
+        base = self.base.select(added.columns)
+        return (base if only is None else base.join(only, only.columns, "left_semi")).unionByName(added)
+
+    def append(self, rows: DataFrame, tag: str, epoch: int = 0) -> DataFrame:
+        """Store what the input ``(tag, epoch)`` adds, and give it as stored.  If it is there
+        already, nothing changes.  ``rows`` must not be computed from it (see :meth:`read`)."""
+        self.added.merge(tag, before=epoch)
+        return self.added.add(rows, tag, epoch)

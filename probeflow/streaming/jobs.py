@@ -2,33 +2,28 @@
 
 * :func:`start_feed_parser` -- typed probes and the quarantine of bad lines,
   written continuously by one exactly-once file sink (two partitions).
-* :class:`VisitStream` -- the visits of the feed as streaming state, merged
-  each micro-batch into a visit table, from which the touched dates of the
-  attached reports are recomputed and replaced.
+* :class:`VisitStream` -- the visits of the feed and the reports on them, both
+  kept up to date by what each micro-batch changes.
 
 There is no watermark: a probe of any age counts for its own date, as in the
-original jobs; state grows with the number of visits.  For bounded state see
-:mod:`probeflow.streaming.late`.
+original jobs.  For bounded state see :mod:`probeflow.streaming.late`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from probeflow import schemas
+from probeflow.functions.arith import safe_div
 from probeflow.functions.time import utc_date
 from probeflow.operators import dwell, history, reports
-from probeflow.operators.parse import accepted_probes, parse_lines
-from probeflow.operators.visits import HOURLY_VISIT_KEY, VISIT_KEY, with_visit_date, with_visit_hour
+from probeflow.operators.parse import parse_lines
+from probeflow.operators.visits import HOURLY_VISIT_KEY, PAIR, VISIT_KEY, daily_visits, hourly_visits
+from probeflow.sinks.growing import GrowingTable
 from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
-from probeflow.sinks.report_table import ReportTable
-from probeflow.streaming.visit_table import VisitTable
 
 REFRESH_INTERVAL = "30 seconds"
 
@@ -72,167 +67,116 @@ def read_parsed_output(spark: SparkSession, out_path: str) -> tuple[DataFrame, D
     return probes, rejects
 
 
-@dataclass
-class Report:
-    """A report kept current from the visit table: ``build`` turns the visits
-    of the touched dates into the report rows of those dates."""
-
-    table: ReportTable
-    build: Callable[[DataFrame], DataFrame]
-
-
-def traffic_report(spark: SparkSession, path: str, hourly: bool = False) -> Report:
-    if hourly:
-        return Report(ReportTable(spark, path, "hourly_report").create(), reports.hourly_traffic)
-    return Report(ReportTable(spark, path, "traffic_report").create(), reports.daily_traffic)
-
-
-def dwell_report(spark: SparkSession, path: str) -> Report:
-    return Report(
-        ReportTable(spark, path, "dwell_report").create(),
-        lambda v: reports.daily_dwell(dwell.classify_dwell(v)),
-    )
+#: What the reports count, for each sensor and date (or hour).
+TOTALS = ["probe_count", "unique_devices", "footfall", "in_store", "minutes", "new_devices"]
 
 
-class RunningJob:
-    """The queries of one job, waited for and stopped together."""
-
-    def __init__(self, queries: list[StreamingQuery]):
-        self.queries = queries
-
-    def awaitTermination(self) -> None:
-        for query in self.queries:
-            query.awaitTermination()
-
-    def exception(self):
-        return next((e for e in (q.exception() for q in self.queries) if e is not None), None)
+class VisitStream:
+    """Visits of the feed, and reports that follow every change of a visit.
 
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+    A micro-batch stores what it adds to each visit, looks up how those visits stood before,
+    and adds the difference to the stored totals of their sensor and date.  No other visit is
+    counted again.  A probe of any age counts for its own date.
 
+    With a ``history`` the job also counts new devices.  It looks up the pairs that it hears,
+    adds those that are unknown or were heard earlier than stored, and corrects the date that
+    a pair was new on before.
 
-class VisitStream:
-    """Visits of the feed kept as streaming state and merged into a visit table.
-
-    ``reports`` are refreshed for the dates each micro-batch touches.  With a
-    ``history`` store the stream also keeps the device history: each pair
-    seen for the first time, or earlier than stored, is appended once with its
-    first probe time, and the new-versus-returning report follows it.
-
-    Lines that cannot become probes are kept, once each, in a quarantine beside
-    the visits.  A job built over the paths of a stopped one, in any process,
-    takes up its tables and checkpoints.  Set ``visit_buckets`` so that a
-    bucket of a date's visits is a few hundred megabytes; keep it for good.
-    Of several jobs over one feed, only one needs to ``keep_rejects``.
+    Lines that cannot become probes are kept in a quarantine, once each; of several jobs over
+    one feed, only one needs to ``keep_rejects``.  All tables are under ``root``.  A job built
+    over the folder of a stopped one, in any process, takes up its tables and its place in the
+    feed, and a micro-batch that is done again changes nothing.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        visit_path: str,
-        checkpoint: str,
-        hourly: bool = False,
-        reports_: list[Report] | None = None,
-        history_store: DeviceHistoryStore | None = None,
-        new_returning_path: str | None = None,
-        visit_buckets: int = 1,
-        keep_rejects: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, root: str, hourly: bool = False, history: DeviceHistoryStore | None = None, keep_rejects: bool = True):
         self.spark = spark
-        self.hourly = hourly
-        self.visits = VisitTable(spark, visit_path, hourly=hourly, buckets=visit_buckets).create()
-        self.past = VisitTable(spark, visit_path.rstrip("/") + "_past", hourly=hourly, buckets=visit_buckets).create()
+        self.root = root.rstrip("/")
+        self.checkpoint = self.root + "/checkpoint"
+        self.history = history
         self.keep_rejects = keep_rejects
-        self.rejects_path = visit_path.rstrip("/") + "_rejects"
-        self.checkpoint = checkpoint
-        # Epochs are numbered anew by each checkpoint, while a history may outlive many.
-        self.history_tag = input_tag("feed", checkpoint)
-        self.reports = list(reports_ or [])
-        self.history = history_store
-        self.new_returning = (
-            ReportTable(spark, new_returning_path, "newold_report").create() if new_returning_path else None
-        )
-
-    def visit_updates(self, feed: DataFrame) -> DataFrame:
-        probes = accepted_probes(parse_lines(feed))
-        keyed = with_visit_hour(probes) if self.hourly else with_visit_date(probes)
-        key = HOURLY_VISIT_KEY if self.hourly else VISIT_KEY
-        return keyed.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("probe_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        self.key = HOURLY_VISIT_KEY if hourly else VISIT_KEY
+        self.report_key = reports.HOUR_KEY if hourly else reports.DAY_KEY
+        self.tag = input_tag("feed", self.root)
+        schema = schemas.HOURLY_VISITS if hourly else schemas.VISITS
+        self.visits = GrowingTable(spark, self.root + "/visits", schema, self.key, {"probe_count": "sum", "first_ts": "min", "last_ts": "max"})
+        totals = StructType([schema[c] for c in self.report_key] + [StructField(c, LongType()) for c in TOTALS])
+        self.totals = GrowingTable(spark, self.root + "/totals", totals, self.report_key, dict.fromkeys(TOTALS, "sum"))
+        self.quarantine = GrowingTable(spark, self.root + "/rejects", schemas.REJECTS, [], {})
+
+    def start(self, feed: DataFrame, available_now: bool = False) -> StreamingQuery:
+        writer = feed.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(self.process_batch)
+        return _triggered(writer, available_now).start()
+
+    def process_batch(self, lines: DataFrame, epoch: int) -> None:
+        # A gateway may land a few large files, which would keep a few cores busy.
+        parsed = parsed_feed_rows(lines.repartition(self.spark.sparkContext.defaultParallelism)).persist()
+        try:
+            if self.keep_rejects:
+                self.quarantine.merge(self.tag, before=epoch)
+                self.quarantine.add(parsed.where("line_status = 'rejected'"), self.tag, epoch)
+            probes = parsed.where("line_status = 'accepted'")
+            self.take_in(daily_visits(probes) if self.key == VISIT_KEY else hourly_visits(probes), self.tag, epoch)
+        finally:
+            parsed.unpersist()
+
+    def take_in(self, visits: DataFrame, source: str, epoch: int = 0) -> None:
+        """Count visits together with those that are stored.  Each input, such as an archive
+        from before the feed, has a ``source`` of its own and counts once."""
+        for table in (self.visits, self.totals):
+            table.merge(source, before=epoch)
+        added = self.visits.add(visits, source, epoch)
+        changed = added.select(self.key)
+        if self.history is None:
+            self.totals.add(self._changes(added, changed, None, source, epoch), source, epoch)
+            return
+        pairs = self._first_dates(added, source, epoch).persist()
+        try:
+            moved = pairs.where("first_date < first_date_before").select("sensor_id", F.col("first_date_before").alias("visit_date"), "device_id")
+            self.totals.add(self._changes(added, changed.unionByName(moved).distinct(), pairs, source, epoch), source, epoch)
+        finally:
+            pairs.unpersist()
+
+    def _first_dates(self, added: DataFrame, source: str, epoch: int) -> DataFrame:
+        """The first date of each pair in ``added``, now and before; adds what is new to the history.
+        Both are null for pairs known since an unknown time, the former one for unknown pairs."""
+        seen = added.groupBy(*PAIR).agg(F.min("first_ts").alias("first_ts"))
+        known = history.known_pairs(self.history.read(without=(source, epoch), only=seen.select(PAIR)))
+        self.history.append(history.sightings_to_append(seen, known), source, epoch)
+        dated = F.coalesce(~F.col("first_seen_unknown"), F.lit(True))
+        return seen.join(known, PAIR, "left").select(
+            *PAIR,
+            F.when(dated, utc_date(F.least("first_ts", "first_seen"))).alias("first_date"),
+            F.when(dated, utc_date("first_seen")).alias("first_date_before"),
         )
 
-    def start(self, feed: DataFrame, available_now: bool = False) -> "RunningJob":
-        visits = (
-            self.visit_updates(feed)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self.process_batch)
-        )
-        if not self.keep_rejects:
-            return RunningJob([_triggered(visits, available_now).start()])
-        rejects = parse_lines(feed).where(~F.col("accepted")).select(*schemas.REJECTS.fieldNames())
-        quarantine = (
-            rejects.writeStream.format("parquet")
-            .option("path", self.rejects_path)
-            .option("checkpointLocation", self.checkpoint.rstrip("/") + "_rejects")
-        )
-        return RunningJob([_triggered(w, available_now).start() for w in (quarantine, visits)])
+    def _changes(self, added: DataFrame, changed: DataFrame, pairs: DataFrame | None, source: str, epoch: int) -> DataFrame:
+        """What the totals gain by the changed visits as they are now, less those as they were."""
+        before = self.visits.read(without=(source, epoch), only=changed)
+        now = self.visits.combined(before.unionByName(added.select(before.columns)))
+        counted = []
+        for visits, sign, first_date in ((now, 1, "first_date"), (before, -1, "first_date_before")):
+            new = F.lit(False)
+            if pairs is not None:
+                visits = visits.join(pairs.select(*PAIR, F.col(first_date).alias("first_date")), PAIR)
+                new = F.coalesce(F.col("visit_date") == F.col("first_date"), F.lit(False))
+            stays = dwell.classify_dwell(visits)
+            values = [F.col("probe_count"), F.lit(1), F.col("is_footfall"), F.col("is_in_store"), F.col("counted_minutes"), new]
+            counted.append(stays.select(*self.report_key, *[(sign * v.cast("long")).alias(c) for c, v in zip(TOTALS, values)]))
+        return self.totals.combined(counted[0].unionByName(counted[1]))
+
+    def traffic(self) -> DataFrame:
+        """Probes and distinct devices for each sensor and date (or hour)."""
+        return self.totals.read().select(*self.report_key, "probe_count", "unique_devices")
+
+    def dwell(self) -> DataFrame:
+        """Footfall, in-store visits and average dwell."""
+        average = safe_div(F.col("minutes"), F.col("footfall")).alias("avg_dwell_minutes")
+        return self.totals.read().select(*self.report_key, "footfall", "in_store", average)
+
+    def new_returning(self) -> DataFrame:
+        """New and returning devices, for a job with a history."""
+        return self.totals.read().select(*self.report_key, "new_devices", (F.col("unique_devices") - F.col("new_devices")).alias("returning_devices"))
 
     def rejects(self) -> DataFrame:
         """The quarantined lines so far."""
-        return self.spark.read.schema(schemas.REJECTS).parquet(self.rejects_path)
-
-    def process_batch(self, changed: DataFrame, epoch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            self.visits.merge(changed)
-            self._refresh(changed, f"{self.history_tag}-epoch-{epoch_id}")
-        finally:
-            changed.unpersist()
-
-    def backfill(self, past: DataFrame, tag: str) -> None:
-        """Take in visits from before the feed, such as those of an archive, and
-        bring reports and history up to date.  They count together with the
-        feed's from then on.  Repeating a backfill changes nothing."""
-        self.past.table.replace(past)
-        self._refresh(self.past.read(), tag)
-
-    def _refresh(self, changed: DataFrame, tag: str) -> None:
-        """Add the pairs of changed visits to the history and recompute the
-        reports of every date that they touch."""
-        dates = changed.select("visit_date").distinct()
-        if self.history is not None:
-            dates = dates.unionByName(self._update_history(changed, tag)).distinct()
-        dates = dates.persist()
-        # Every report reads the same visits.
-        touched = self._all_visits(dates).persist()
-        for report in self.reports:
-            report.table.replace_dates(report.build(touched))
-        if self.new_returning is not None:
-            flagged = history.flag_visits(touched, history.known_pairs(self.history.read()))
-            self.new_returning.replace_dates(reports.new_returning(flagged))
-        touched.unpersist()
-        dates.unpersist()
-
-    def _all_visits(self, dates: DataFrame) -> DataFrame:
-        """Visits of some dates, over the feed and earlier probes together."""
-        live = self.visits.read().join(dates, ["visit_date"], "left_semi")
-        if not self.past.table.parts():
-            return live
-        past = self.past.read().join(dates, ["visit_date"], "left_semi")
-        return live.unionByName(past).groupBy(*self.visits.keys).agg(
-            F.sum("probe_count").alias("probe_count"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-        )
-
-    def _update_history(self, changed: DataFrame, tag: str) -> DataFrame:
-        """Append pairs that are new or seen earlier than stored; returns the
-        dates whose new-device counts may change (former first dates)."""
-        before = history.known_pairs(self.history.read(exclude_tag=tag))
-        moved = history.sightings_to_append(changed, before).persist()
-        self.history.append(moved, tag)
-        former = moved.where(F.col("stored_first_seen").isNotNull()).select(utc_date("stored_first_seen").alias("visit_date"))
-        former = former.distinct().persist()
-        former.count()
-        moved.unpersist()
-        return former
+        return self.quarantine.read()

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from probeflow import schemas
 from probeflow.functions.time import utc_date, utc_hour
 from probeflow.operators.parse import accepted_probes, parse_lines
+from probeflow.sinks.folders import located, publish
 from probeflow.sinks.snapshots import SnapshotTable
 from probeflow.streaming.visit_table import VisitTable
 
@@ -44,12 +45,8 @@ class OnTimeFeed:
         self.delay = delay
         self.marks = SnapshotTable(spark, self.root + "/marks", MARKS, date=None).create()
 
-    def _folder(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/probes/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def start(self, feed: DataFrame, available_now: bool = False) -> StreamingQuery:
-        files, probes = self._folder("")
+        files, probes = located(self.spark, self.root + "/probes")
         files.mkdirs(probes)
         writer = feed.writeStream.option("checkpointLocation", self.root + "/checkpoint").foreachBatch(self.process_batch)
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
@@ -60,7 +57,7 @@ class OnTimeFeed:
             # What an earlier attempt at this micro-batch has left is not looked at.
             last = self.marks.read().where(F.col("epoch") < epoch).orderBy(F.desc("epoch")).first()
             marks = self._batch_marks(probes, last).persist()
-            self._publish(self._on_time(probes, marks), epoch)
+            publish(self._on_time(probes, marks), self.root + "/probes", f"epoch={epoch}")
             new = marks.orderBy(F.desc("batch_id")).select("batch_id", "newest_before", F.greatest("newest_before", "newest")).first()
             rows = [tuple(last)] if last else []
             self.marks.replace(self.spark.createDataFrame([*rows, (epoch, *new)] if new else rows, MARKS))
@@ -83,14 +80,6 @@ class OnTimeFeed:
         watermark = F.timestamp_micros("newest_before") - F.expr(f"interval {self.delay}")
         return probes.join(marks.drop("newest"), "batch_id").where(F.col("newest_before").isNull() | (F.col("ts") > watermark)).select(*schemas.PROBES.fieldNames())
 
-    def _publish(self, probes: DataFrame, epoch: int) -> None:
-        """Show all files of a micro-batch at once; one that is there already is complete."""
-        files, final = self._folder(f"epoch={epoch}")
-        if not files.exists(final):
-            _, draft = self._folder(f".epoch-{epoch}")
-            probes.write.mode("overwrite").parquet(draft.toString())
-            files.rename(draft, final)
-
     def read_stream(self) -> DataFrame:
         return self.spark.readStream.schema(schemas.PROBES).parquet(self.root + "/probes")
 

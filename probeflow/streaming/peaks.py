@@ -25,7 +25,7 @@ from probeflow.functions.time import utc_date
 from probeflow.operators import peaks
 from probeflow.operators.parse import accepted_probes, parse_lines
 from probeflow.operators.visits import PAIR, VISIT_KEY, with_visit_date
-from probeflow.sinks.history_store import DeviceHistoryStore
+from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
 from probeflow.sinks.report_table import ReportTable
 from probeflow.sinks.snapshots import SnapshotTable
 
@@ -55,6 +55,8 @@ class ArrivalStateStream:
         self.kind = kind
         self.history = history
         self.checkpoint = self.root + "/checkpoint"
+        # Micro-batches are numbered anew by each job, while a history may outlive many.
+        self.tag = input_tag("arrivals", self.root)
         self.state = SnapshotTable(spark, self.root + "/arrival_state", STATE, bucket_by="device_id").create()
         self.report = ReportTable(spark, self.root + "/" + kind, kind).create()
 
@@ -87,11 +89,10 @@ class ArrivalStateStream:
         )
         rows = probes.join(prior, VISIT_KEY, "left")
         if self.history is not None:
-            tag = f"epoch-{epoch_id}"
-            known = self.history.read(exclude_tag=tag).where(F.col("sensor_id").isNotNull() & F.col("device_id").isNotNull())
             first = probes.groupBy(*PAIR).agg(F.min(arrival).alias("_ins"))
+            known = self.history.read(without=(self.tag, epoch_id), only=first.select(PAIR))
             ins = first.join(known.select(*PAIR).distinct(), PAIR, "left_anti").persist()
-            self.history.append(ins.select(*PAIR, F.col("_ins.ts").alias("first_seen")), tag)
+            self.history.append(ins.select(*PAIR, F.col("_ins.ts").alias("first_seen")), self.tag, epoch_id)
             rows = rows.join(ins, PAIR, "left")
             inserts = (
                 F.col("_ins").isNotNull() & (F.col("visit_date") == utc_date(F.col("_ins.ts"))) & (arrival >= F.col("_ins"))

@@ -58,24 +58,23 @@ def test_dwell_stream_survives_restarts(spark):
     feed = os.path.join(root, "feed")
     os.makedirs(feed)
     rows = lines_from_probes()
-    report = jobs.dwell_report(spark, root + "/dwell")
-    stream = jobs.VisitStream(spark, root + "/visits", root + "/cp", reports_=[report])
+    stream = jobs.VisitStream(spark, root + "/job")
     land(feed, "f0.parquet", rows[:5])
     land(feed, "f1.parquet", rows[5:9])
     run(stream.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
     for i, chunk in enumerate([rows[9:13], rows[13:]]):
         land(feed, f"f{i + 2}.parquet", chunk)
-        report = jobs.dwell_report(spark, root + "/dwell")
-        stream = jobs.VisitStream(spark, root + "/visits", root + "/cp", reports_=[report])
+        stream = jobs.VisitStream(spark, root + "/job")
         run(stream.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
-    got = as_dict(report.table.read(), ["sensor_id", "visit_date"], ["footfall", "in_store", "avg_dwell_minutes"])
+    got = as_dict(stream.dwell(), ["sensor_id", "visit_date"], ["footfall", "in_store", "avg_dwell_minutes"])
     assert got == {("A", "2017-03-07"): (3, 2, 12), ("A", "2017-03-08"): (0, 0, 0), ("B", "2017-03-07"): (1, 0, 9)}
     lines = spark.read.parquet(feed)
     batch = visits.daily_visits(parse_probes(lines))
     assert_same_rows(spark_rows(stream.visits.read()), spark_rows(batch), "visit table")
     assert sorted(r.value for r in stream.rejects().collect()) == ["A\t2017-03-07\td1\t-60", "junk line"]
     # A replayed micro-batch changes nothing.
-    stream.process_batch(stream.visits.read().limit(3), 99)
+    stream.process_batch(spark.read.parquet(feed + "/f3.parquet"), 3)
+    assert as_dict(stream.dwell(), ["sensor_id", "visit_date"], ["footfall", "in_store", "avg_dwell_minutes"]) == got
     assert_same_rows(spark_rows(stream.visits.read()), spark_rows(batch), "after replay")
 
 
@@ -90,18 +89,15 @@ def test_traffic_and_new_returning_streams(spark):
         [("A", "d2", dt.datetime(2017, 3, 1, 8, tzinfo=dt.timezone.utc)), ("B", "d3", dt.datetime(2017, 3, 2, 9, tzinfo=dt.timezone.utc))],
         "sensor_id string, device_id string, first_seen timestamp",
     )
-    store = DeviceHistoryStore(spark, root + "/history", history).create()
-    traffic = jobs.traffic_report(spark, root + "/traffic")
-    stream = jobs.VisitStream(
-        spark, root + "/visits", root + "/cp", reports_=[traffic], history_store=store, new_returning_path=root + "/nr"
-    )
+    store = DeviceHistoryStore(spark, root + "/history", history)
+    stream = jobs.VisitStream(spark, root + "/job", history=store)
     run(stream.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
-    assert as_dict(traffic.table.read(), ["sensor_id", "visit_date"], ["probe_count", "unique_devices"]) == {
+    assert as_dict(stream.traffic(), ["sensor_id", "visit_date"], ["probe_count", "unique_devices"]) == {
         ("A", "2017-03-07"): (12, 5),
         ("A", "2017-03-08"): (2, 2),
         ("B", "2017-03-07"): (2, 1),
     }
-    assert as_dict(stream.new_returning.read(), ["sensor_id", "visit_date"], ["new_devices", "returning_devices"]) == {
+    assert as_dict(stream.new_returning(), ["sensor_id", "visit_date"], ["new_devices", "returning_devices"]) == {
         ("A", "2017-03-07"): (4, 1),
         ("A", "2017-03-08"): (1, 1),
         ("B", "2017-03-07"): (1, 0),
@@ -188,7 +184,7 @@ def test_arrival_state_stream_continues_across_micro_batches(spark):
         ("A", "2017-03-08"): (0, 0, 0),
         ("B", "2017-03-07"): (1, 0, 9),
     }
-    store = DeviceHistoryStore(spark, root + "/history", history).create()
+    store = DeviceHistoryStore(spark, root + "/history", history)
     nr_job = ArrivalStateStream(spark, root + "/nr", "newold_report", history=store)
     run(nr_job.start(feed_stream(spark, feed, max_files_per_trigger=1), available_now=True))
     assert as_dict(nr_job.report.read(), ["sensor_id", "visit_date"], ["new_devices", "returning_devices"]) == {

@@ -54,6 +54,12 @@ def test_history_append_is_idempotent(spark):
     assert rows.count() == rows.select("sensor_id", "device_id").distinct().count()
 
 
+def test_second_append_finds_nothing(spark, scratch_dir):
+    path = f"{scratch_dir}/history-{uuid.uuid4().hex}"
+    first, second = (archive.history_append(spark, _dir("sf0.001"), path) for _ in range(2))
+    assert first.count() > 0 and second.count() == 0
+
+
 def test_sensor_day_summary_laws(spark):
     rows = archive.sensor_day_summary(spark, _dir("odd")).collect()
     assert rows
@@ -81,8 +87,8 @@ def test_history_keeps_the_pairs_of_every_input(spark, scratch_dir):
     probes = probes_df(spark)
     months = {"/landing/march": probes.where("sensor_id = 'A'"), "/landing/april": probes}
     for path in [*months, *months]:
-        store = DeviceHistoryStore(spark, root).create()
+        store = DeviceHistoryStore(spark, root)
         tag = input_tag("probes", path)
-        store.append(pairs_to_append(months[path], store.read(exclude_tag=tag)), tag)
-    pairs = [(r.sensor_id, r.device_id) for r in DeviceHistoryStore(spark, root).create().read().collect()]
+        store.append(pairs_to_append(months[path], store.read()), tag)
+    pairs = [(r.sensor_id, r.device_id) for r in DeviceHistoryStore(spark, root).read().collect()]
     assert len(pairs) == len(set(pairs)) == probes.select("sensor_id", "device_id").distinct().count()
