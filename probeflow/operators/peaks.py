@@ -38,6 +38,27 @@ def inserting_probes(probes: DataFrame, history: DataFrame | None) -> DataFrame:
     return first.join(stored, PAIR, "left_anti")
 
 
+#: A visit's probes are numbered apart in each stretch of so many arrival numbers.
+STRETCH = 1 << 16
+
+
+def _with_stretch(probes: DataFrame) -> DataFrame:
+    return probes.withColumn("_stretch", F.coalesce(F.floor(F.col("seq") / STRETCH), F.lit(-1)))
+
+
+def _stretches(probes: DataFrame, key: list[str]) -> DataFrame:
+    """Per visit and stretch: its first-arrived probe and the number of probes in earlier
+    stretches.  A visit has few of them, however many probes it has."""
+    earlier = Window.partitionBy(*key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counted = probes.groupBy(*key, "_stretch").agg(F.count(F.lit(1)).alias("_n"), F.min(_arrival_key()).alias("_first"))
+    return counted.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+
+
+def _running_count(key: list[str]):
+    arrived = Window.partitionBy(*key, "_stretch").orderBy(*ARRIVAL)
+    return (F.col("_earlier") + F.count(F.lit(1)).over(arrived)).alias("running_count")
+
+
 def running_visit_state(probes: DataFrame, history: DataFrame | None = None, with_new_flag: bool = True) -> DataFrame:
     """One row per probe: ``seq, batch_id, sensor_id, visit_date, device_id,
     running_count, first_ts, last_ts, is_new``.
@@ -48,52 +69,32 @@ def running_visit_state(probes: DataFrame, history: DataFrame | None = None, wit
     from the pair's inserting probe on, for the rest of that visit; without a
     history every pair's first-arrived probe inserts it.
 
-    The probes are shuffled once, by pair: the pair-level window (first
-    arrival), the history lookup and the visit-level windows all reuse that
-    partitioning.
+    What a probe needs to know of the others of its visit and pair comes from
+    one row per visit and stretch of the feed, so a device that is always
+    there is shared out over many tasks.
     """
-    p = with_visit_date(probes)
+    p = _with_stretch(with_visit_date(probes))
+    stretches = _stretches(p, VISIT_KEY).withColumn("first_ts", F.min("_first").over(Window.partitionBy(*VISIT_KEY))["ts"])
+    is_new = F.lit(None).cast("boolean")
     if with_new_flag:
-        p = p.withColumn("_ins", F.min(_arrival_key()).over(Window.partitionBy(*PAIR)))
-        inserts = F.lit(True)
+        # The inserting probe is the pair's first, so the whole visit that it belongs to is new.
+        stretches = stretches.withColumn("_ins", F.min("_first").over(Window.partitionBy(*PAIR)))
+        is_new = F.col("visit_date") == utc_date(F.col("_ins.ts"))
         if history is not None:
-            stored = (
-                history.where(F.col("sensor_id").isNotNull() & F.col("device_id").isNotNull())
-                .select(*PAIR)
-                .distinct()
-                .withColumn("_stored", F.lit(True))
-            )
-            p = p.join(stored, PAIR, "left")
-            inserts = F.col("_stored").isNull()
-        is_new = (
-            inserts
-            & (F.col("visit_date") == utc_date(F.col("_ins.ts")))
-            & (_arrival_key() >= F.col("_ins"))
-        )
-    else:
-        is_new = F.lit(None).cast("boolean")
-    visit = Window.partitionBy(*VISIT_KEY)
-    arrived = visit.orderBy(*ARRIVAL)
-    return p.select(
-        "seq",
-        "batch_id",
-        "sensor_id",
-        "visit_date",
-        "device_id",
-        F.count(F.lit(1)).over(arrived).alias("running_count"),
-        F.min(_arrival_key()).over(visit)["ts"].alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        is_new.alias("is_new"),
+            known = history.where(F.col("sensor_id").isNotNull() & F.col("device_id").isNotNull()).select(*PAIR).distinct()
+            stretches = stretches.join(known.withColumn("_stored", F.lit(True)), PAIR, "left")
+            is_new = F.col("_stored").isNull() & is_new
+    told = stretches.select(*VISIT_KEY, "_stretch", "_earlier", "first_ts", is_new.alias("is_new"))
+    return p.join(told, [*VISIT_KEY, "_stretch"]).select(
+        "seq", "batch_id", *VISIT_KEY, _running_count(VISIT_KEY), "first_ts", F.col("ts").alias("last_ts"), "is_new"
     )
 
 
 def running_hourly_counts(probes: DataFrame) -> DataFrame:
     """Per probe, the running count of its hourly visit in arrival order."""
-    p = with_visit_hour(probes)
-    arrived = Window.partitionBy(*HOURLY_VISIT_KEY).orderBy(*ARRIVAL)
-    return p.select(
-        "batch_id", *HOURLY_VISIT_KEY, F.count(F.lit(1)).over(arrived).alias("running_count")
-    )
+    p = _with_stretch(with_visit_hour(probes))
+    told = _stretches(p, HOURLY_VISIT_KEY).drop("_first")
+    return p.join(told, [*HOURLY_VISIT_KEY, "_stretch"]).select("batch_id", *HOURLY_VISIT_KEY, _running_count(HOURLY_VISIT_KEY))
 
 
 def _peak(per_batch: DataFrame, keys, measures) -> DataFrame:

@@ -22,7 +22,10 @@ class Tables:
         return sources.table_path(self.dir, name)
 
     def probe_lines(self) -> DataFrame:
-        return sources.read_probe_lines(self.spark, self.path("probe_lines"))
+        """The raw feed.  One that has landed in fewer files than there are cores is dealt out
+        to all of them, as parsing takes longer than moving the lines."""
+        lines, cores = sources.read_probe_lines(self.spark, self.path("probe_lines")), self.spark.sparkContext.defaultParallelism
+        return lines.repartition(cores) if len(lines.inputFiles()) < cores else lines
 
     def probe_archive(self) -> DataFrame:
         return sources.read_probe_archive(self.spark, self.path("probe_archive"))

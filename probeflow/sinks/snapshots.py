@@ -4,7 +4,8 @@ A table is a folder of immutable Parquet files, dealt into parts by date and
 bucket, and a numbered list of the folders that hold the current part each.
 An update writes new folders beside the old ones and then puts the next list in
 place with one rename: readers see the old table or the new one, and a job that
-dies in between leaves the old one whole.
+dies in between leaves the old one whole.  If another job has put a list in place
+since the update began, the update starts again from that one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Old lists that a job leaves to readers who are still at them.
+KEPT_LISTS = 10
+
 
 class SnapshotTable:
     """``date`` names the column whose dates are replaced apart from each other,
@@ -40,6 +44,7 @@ class SnapshotTable:
         self.buckets = buckets
         self._own: set[str] = set()
         self._passed: set[str] = set()
+        self._lists: list[str] = []
 
     def _file(self, *names: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *names]))
@@ -56,11 +61,16 @@ class SnapshotTable:
     def create(self, rows: DataFrame | None = None) -> "SnapshotTable":
         """Open the table as it is stored, or start it with ``rows``."""
         if not self.exists():
-            self._publish(self._written(rows) if rows is not None else {})
+            # If another job starts it at the same time, its table is as good.
+            self._publish(self._written(rows) if rows is not None else {}, 0)
         return self
 
     def parts(self) -> dict[str, str]:
         """The folder that holds each part now."""
+        return self._current()[1]
+
+    def _current(self) -> tuple[int, dict[str, str]]:
+        """The number of the last list, and the folder of each part in it."""
         lists = self._names("lists")
         if not lists:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -70,7 +80,7 @@ class SnapshotTable:
             text = bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-        return dict(line.split("\t") for line in text.splitlines())
+        return int(lists[-1]), dict(line.split("\t") for line in text.splitlines())
 
     def _read(self, folders: dict[str, str]) -> DataFrame:
         if not folders:
@@ -91,17 +101,19 @@ class SnapshotTable:
         self._own.add(folder)
         return {f"{day}/{bucket}": folder for day in self._names("data", folder) for bucket in self._names("data", folder, day)}
 
-    def _publish(self, parts: dict[str, str]) -> None:
-        lists = self._names("lists")
-        number = int(lists[-1]) + 1 if lists else 0
+    def _publish(self, parts: dict[str, str], number: int) -> bool:
+        """Put list ``number`` in place; false if another job has been faster."""
         files, draft = self._file("lists", f".{uuid.uuid4().hex}")
         stream = files.create(draft, False)
         stream.write(bytearray("".join(f"{part}\t{folder}\n" for part, folder in sorted(parts.items())).encode()))
         stream.close()
         _, final = self._file("lists", f"{number:012d}")
         if files.exists(final) or not files.rename(draft, final):
-            raise RuntimeError(f"another job has changed {self.path} meanwhile")
+            files.delete(draft, False)
+            return False
+        self._lists.append(f"{number:012d}")
         self._clean(set(parts.values()))
+        return True
 
     def _clean(self, used: set[str]) -> None:
         """Delete folders of this run that the last list and the one before don't use."""
@@ -110,13 +122,23 @@ class SnapshotTable:
             files.delete(path, True)
             self._own.discard(folder)
         self._passed = self._own - used
+        while len(self._lists) > KEPT_LISTS:
+            files, path = self._file("lists", self._lists.pop(0))
+            files.delete(path, False)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` has rows for by exactly these; without dates, the whole table."""
-        self._publish((self.parts() if self.date and self.exists() else {}) | self._written(rows))
+        new = self._written(rows)
+        while True:
+            number, now = self._current() if self.exists() else (-1, {})
+            if self._publish((now if self.date else {}) | new, number + 1):
+                return
 
     def update(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``rows`` touches by ``combine(stored, rows)``; ``rows`` is computed once."""
-        now, new = self.parts(), self._written(rows)
-        stored = self._read({part: folder for part, folder in now.items() if part in new})
-        self._publish(now | self._written(combine(stored, self._read(new))))
+        new = self._written(rows)
+        while True:
+            number, now = self._current()
+            stored = self._read({part: folder for part, folder in now.items() if part in new})
+            if self._publish(now | self._written(combine(stored, self._read(new))), number + 1):
+                return

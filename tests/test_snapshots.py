@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
@@ -31,7 +32,7 @@ def test_failed_update_leaves_the_old_table(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="snapshot-") + "/t"
     table = SnapshotTable(spark, path, schemas.TRAFFIC_REPORT).create(traffic(spark, ("A", 0, 1), ("A", 1, 2), ("B", 1, 3)))
     with monkeypatch.context() as broken:
-        broken.setattr(table, "_publish", lambda parts: 1 / 0)
+        broken.setattr(table, "_publish", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             table.replace(traffic(spark, ("A", 1, 9)))
     again = SnapshotTable(spark.newSession(), path, schemas.TRAFFIC_REPORT).create()
@@ -50,6 +51,21 @@ def test_updates_keep_other_dates_and_clean_up(spark):
     assert len(os.listdir(path + "/data")) <= 5
 
 
+def test_interleaved_writers_keep_all_rows(spark):
+    path = tempfile.mkdtemp(prefix="snapshot-") + "/t"
+    one, two = (SnapshotTable(spark, path, schemas.TRAFFIC_REPORT).create() for _ in range(2))
+    two.replace(traffic(spark, ("Z", 1, 1)))
+    late = []
+
+    def combine(stored, new):
+        if not late:  # the other job finishes first
+            late.append(two.update(traffic(spark, ("B", 0, 2)), DataFrame.unionByName))
+        return stored.unionByName(new)
+
+    one.update(traffic(spark, ("A", 0, 1)), combine)
+    assert values(one) == values(two) == [("A", 0, 1), ("B", 0, 2), ("Z", 1, 1)]
+
+
 def test_arrival_state_and_sketch_continue_in_a_new_job(spark):
     root = tempfile.mkdtemp(prefix="snapshot-")
     feed = root + "/feed"
