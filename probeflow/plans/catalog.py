@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from probeflow.plans import archive, delivery, events, feed, merges, sketch, streams
+from probeflow.plans import archive, delivery, events, feed, landings, merges, sketch, streams
 
 JOBS = {
     "parse_probes": feed.parse_probes,
@@ -66,6 +66,7 @@ JOBS = {
     "stream_daily_dwell": streams.stream_daily_dwell,
     "stream_restart": streams.stream_restart,
     "live_after_backfill": streams.live_after_backfill,
+    "weekly_landings": landings.weekly_landings,
     "stream_new_returning": streams.stream_new_returning,
     "stream_late_data": streams.stream_late_data,
     "stream_late_hourly": streams.stream_late_hourly,
