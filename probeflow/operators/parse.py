@@ -11,7 +11,7 @@ on exactly one side.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeflow.functions.lines import signal_strength, split_fields, stamp_is_valid, stamp_timestamp
+from probeflow.functions.lines import signal_strength, split_fields, stamp_timestamp
 
 PROBE_COLUMNS = ["seq", "batch_id", "sensor_id", "ts", "device_id", "rssi"]
 REJECT_COLUMNS = ["seq", "batch_id", "value"]
@@ -23,24 +23,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Works on batch and streaming DataFrames alike; columns other than
     ``value`` (``seq``, ``batch_id``) pass through.
     """
-    fields = split_fields("value")
-    sensor = F.get(fields, 0)
-    stamp = F.get(fields, 1)
-    device = F.get(fields, 2)
-    ts = stamp_timestamp(stamp)
-    accepted = (
-        (F.size(fields) >= 3)
-        & (F.length(sensor) > 0)
-        & (F.length(device) > 0)
-        & stamp_is_valid(stamp)
-    )
-    return lines.select(
+    # Generators keep the optimizer from repeating the work for each column and filter that uses it.
+    split = lines.select("*", F.explode(F.array(split_fields("value"))).alias("_fields"))
+    field = lambda i: F.get("_fields", F.lit(i))
+    typed = split.select(
         "*",
-        F.coalesce(accepted, F.lit(False)).alias("accepted"),
-        sensor.alias("sensor_id"),
-        ts.alias("ts"),
-        device.alias("device_id"),
-        signal_strength(F.get(fields, 3)).alias("rssi"),
+        F.inline(
+            F.array(
+                F.struct(
+                    field(0).alias("sensor_id"),
+                    stamp_timestamp(field(1)).alias("ts"),
+                    field(2).alias("device_id"),
+                    signal_strength(field(3)).alias("rssi"),
+                )
+            )
+        ),
+    )
+    accepted = (F.length("sensor_id") > 0) & F.col("ts").isNotNull() & (F.length("device_id") > 0)
+    return typed.select(
+        *[F.col(f"`{c}`") for c in lines.columns], F.coalesce(accepted, F.lit(False)).alias("accepted"), "sensor_id", "ts", "device_id", "rssi"
     )
 
 
