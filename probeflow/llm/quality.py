@@ -55,7 +55,9 @@ def statistics(texts: pa.Array) -> np.ndarray:
     again = (key[1:] == key[:-1]) & (row[1:] == row[:-1])
     distinct = n - np.bincount(row[1:][again], minlength=rows)
     # A word is repeated if the one before it also came before its last occurrence.
-    before = np.concatenate([[np.uint64(0)], words.hash[:-1]])[place]
+    before = np.concatenate([[np.uint64(0)], words.hash[:-1]])[: len(words.hash)]
+    before[np.flatnonzero(np.diff(words.row, prepend=-1))] = 0  # nothing stands before a text
+    before = before[place]
     repeated = np.bincount(row[1:][again & (before[1:] == before[:-1])], minlength=rows)
     count = np.diff(np.flatnonzero(np.concatenate([[True], ~again, [True]]))) if len(key) else np.zeros(0)
     most = np.zeros(rows)

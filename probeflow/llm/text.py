@@ -143,6 +143,17 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def accepted(docs: DataFrame, text: str, rule: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows of ``docs`` that meet a condition on the columns that ``rule`` adds.
+
+    ``rule`` sees all columns but the text under other names, so columns of
+    ``docs`` that are called like added ones pass through unharmed.
+    """
+    names = {c: c if c == text else f"__own_{i}" for i, c in enumerate(docs.columns)}
+    found = rule(docs.withColumnsRenamed(names)).where(condition)
+    return found.select(*[F.col(new).alias(old) if new != old else F.col(f"`{old}`") for old, new in names.items()])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Join sorted batches so that rows equal in the first ``keys`` columns (of numbers) stay together.
 

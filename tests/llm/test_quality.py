@@ -2,7 +2,10 @@
 
 import random
 
-from probeflow.llm.quality import held_out, learn_quality, with_score, with_statistics
+import pyarrow as pa
+
+from probeflow.llm.quality import held_out, learn_quality, statistics, with_score, with_statistics
+from probeflow.llm.text import accepted
 from texts import none, odd
 
 
@@ -36,3 +39,18 @@ def test_odd_rows(spark):
     model, known = learn_quality(none(spark), labels.limit(0))
     assert with_score(known, model).count() == 0
     assert all(0 <= r.score <= 1 for r in with_score(with_statistics(odd(spark)), model).collect())
+
+
+def test_statistics_do_not_depend_on_neighbours():
+    texts = ["x a x", "b a", "x a x", "", None, "a a a", "x a x", "a\nx a x a"]
+    together = statistics(pa.array(texts, pa.string()))
+    for text, found in zip(texts, together):
+        assert (statistics(pa.array([text], pa.string()))[0] == found).all()
+
+
+def test_own_columns_pass_through(spark):
+    docs = made_up(spark, 60).selectExpr("doc_id", "text", "quality", "doc_id as features", "'own' as score", "1 as `a.b`")
+    model, _ = learn_quality(docs, docs)
+    kept = accepted(docs, "text", lambda texts: with_score(with_statistics(texts), model), "score >= 0.5")
+    assert kept.columns == docs.columns
+    assert 0 < kept.count() < 60 and kept.where("features <> doc_id or score <> 'own'").count() == 0
