@@ -9,11 +9,12 @@ match, so they only separate the runs of words that are indexed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeflow.llm.text import MARKS, Words, map_texts, words_of
@@ -24,11 +25,15 @@ SAMPLE = 8
 
 
 class Phrases(NamedTuple):
-    """Windows of one block of items, as symbols from 1; 0 stands before short ones."""
+    """Distinct windows of one block of items, as symbols from 1; 0 stands before short ones.
+
+    The items of window ``w`` are ``item[begin[w] : begin[w + 1]]``.
+    """
 
     vocabulary: np.ndarray
     windows: np.ndarray
     length: np.ndarray
+    begin: np.ndarray
     item: np.ndarray
     names: list[str | None]
 
@@ -45,8 +50,11 @@ def phrases(items: list[tuple[str | None, str | None]], window: int) -> Phrases:
     length = np.minimum(counts[item], window)
     back = np.arange(window)[None, :] - (window - length)[:, None]
     symbols = np.append(symbol + 1, 0)
-    windows = np.where(back >= 0, symbols[np.clip(first[:, None] + back, 0, len(symbol))], 0)
-    return Phrases(vocabulary, windows.astype(np.int64), length, item, [name for name, _ in items])
+    windows = np.where(back >= 0, symbols[np.clip(first[:, None] + back, 0, len(symbol))], 0).astype(np.int64)
+    windows, same = np.unique(windows, axis=0, return_inverse=True)
+    uses = np.unique(np.stack([same.ravel(), item], 1), axis=0)
+    begin = np.searchsorted(uses[:, 0], np.arange(len(windows) + 1))
+    return Phrases(vocabulary, windows, (windows > 0).sum(1), begin, uses[:, 1], [name for name, _ in items])
 
 
 class WaveletMatrix:
@@ -166,7 +174,11 @@ def match(texts: pa.Array, sought: Phrases) -> tuple[np.ndarray, np.ndarray, Wor
         first = place[index.locate(rows)]
         np.add.at(hit, first, 1)
         np.add.at(hit, first + sought.length[window], -1)
-        pairs = np.unique(np.stack([words.row[first], sought.item[window]], 1), axis=0)
+        found = np.unique(words.row[first] * len(sought.windows) + window)
+        row, window = np.divmod(found, len(sought.windows))
+        each = np.diff(sought.begin)[window]
+        use = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each - sought.begin[window], each)
+        pairs = np.unique(np.stack([np.repeat(row, each), sought.item[use]], 1), axis=0)
     return data, at, words, np.cumsum(hit)[:-1] > 0, pairs
 
 
@@ -204,7 +216,10 @@ def find_benchmark_passages(
         sought = docs.sparkSession.sparkContext.broadcast(phrases([tuple(r) for r in part.collect()], window))
         last = block == blocks - 1
         out = _mark(out, text, sought, f"__{block}", kept + [f"__{b}" for b in range(block)] + ([] if last or text in kept else [text]))
-    spans = _merged(F.array_sort(F.concat(*[F.col(f"__{b}.spans") for b in range(blocks)])))
+    spans = F.col("__0.spans")
+    if blocks > 1:
+        out = _with_union(out, [f"__{b}" for b in range(blocks)])
+        spans = F.col("__spans")
     return out.select(
         *[F.col(f"`{c}`") for c in kept],
         F.col("__0.n_words").alias("n_words"),
@@ -217,23 +232,39 @@ def find_benchmark_passages(
 SPANS = "array<struct<word_start: bigint, word_end: bigint, start: bigint, end: bigint>>"
 
 
-def _merged(spans: Column) -> Column:
-    """Union of sorted spans that may overlap."""
+def _span_lists(offsets: np.ndarray, *columns: np.ndarray) -> pa.Array:
+    names = ("word_start", "word_end", "start", "end")
+    spans = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(
-            last.word_start.alias("word_start"),
-            F.greatest(last.word_end, span.word_end).alias("word_end"),
-            last.start.alias("start"),
-            F.greatest(last.end, span.end).alias("end"),
-        )
-        apart = (F.size(done) == 0) | (F.try_element_at(done, F.lit(-1)).word_end < span.word_start)
-        return F.when(apart, F.concat(done, F.array(span))).otherwise(
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))
-        )
 
-    return F.aggregate(spans, F.array().cast(SPANS), add)
+def union(row: np.ndarray, spans: list[np.ndarray], rows: int) -> pa.Array:
+    """Per row, the union of its spans, in order; spans that touch become one."""
+    order = np.lexsort((spans[0], row))
+    row, (word_start, word_end, start, end) = row[order], [x[order] for x in spans]
+    lead = row * (int(word_end.max(initial=0)) + 1)  # keeps the largest end so far within a row
+    reached = np.maximum.accumulate(word_end + lead)
+    first = np.ones(len(row), bool)
+    first[1:] = (row[1:] != row[:-1]) | (word_start[1:] + lead[1:] > reached[:-1])
+    at = np.flatnonzero(first)
+    ends = [np.maximum.reduceat(x, at) if len(at) else x for x in (word_end, end)]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(row[at], minlength=rows))])
+    return _span_lists(offsets, word_start[at], ends[0], start[at], ends[1])
+
+
+def _with_union(found: DataFrame, blocks: list[str]) -> DataFrame:
+    """Add ``__spans``, the union of the spans that each block of items has marked."""
+    found = found.withColumn("__spans", F.concat(*[F.col(f"{b}.spans") for b in blocks]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["__spans"]
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            spans = [x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten()]
+            columns = [*batch.columns[:-1], union(row, spans, len(lists))]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return found.mapInArrow(run, found.schema)
 
 
 def _mark(docs: DataFrame, text: str, sought, name: str, keep: list[str]) -> DataFrame:
@@ -247,20 +278,23 @@ def _mark(docs: DataFrame, text: str, sought, name: str, keep: list[str]) -> Dat
         for row, item in pairs.tolist():
             if names[item] is not None:
                 items[row].append(names[item])
-        spans: list[list[dict]] = [[] for _ in range(rows)]
         edge = hit.copy()
         edge[1:] &= ~hit[:-1] | (words.row[1:] != words.row[:-1])
         ends = hit.copy()
         ends[:-1] &= ~hit[1:] | (words.row[1:] != words.row[:-1])
-        for a, b in zip(np.flatnonzero(edge).tolist(), np.flatnonzero(ends).tolist()):
-            row = int(words.row[a])
-            lead = data[at[row] : words.end[b]] & 0xC0 != 0x80
-            start = int(np.count_nonzero(lead[: words.start[a] - at[row]]))
-            first = a - int(begin[row])
-            spans[row].append({"word_start": first, "word_end": first + b - a + 1, "start": start, "end": int(np.count_nonzero(lead))})
+        first, last = np.flatnonzero(edge), np.flatnonzero(ends)
+        row = words.row[first]
+        letters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+        spans = _span_lists(
+            np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]),
+            first - begin[row],
+            last + 1 - begin[row],
+            letters[words.start[first]] - letters[at[row]],
+            letters[words.end[last]] - letters[at[row]],
+        )
         fields = [
             pa.array(n_words, pa.int64()),
-            pa.array(spans, pa.list_(pa.struct([(x, pa.int64()) for x in ("word_start", "word_end", "start", "end")]))),
+            spans,
             pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())),
         ]
         return [pa.StructArray.from_arrays(fields, ["n_words", "spans", "items"])]

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import pyarrow as pa
@@ -59,3 +60,12 @@ def test_blocks_and_empty_tables(spark):
     assert sorted(whole.collect()) == sorted(blocks.collect())
     assert find_benchmark_passages(none(spark), items).count() == 0
     assert {r.n_hit for r in find_benchmark_passages(odd(spark), items.limit(0)).collect()} == {0}
+
+
+def test_repeated_words_need_little_memory():
+    tracemalloc.start()
+    _, _, _, hit, pairs = match(pa.array(["la " * 100_000]), phrases([("1", "la " * 10_000), ("2", "la " * 10)], 10))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hit.all() and pairs.tolist() == [[0, 0], [0, 1]]
+    assert peak < 200e6
