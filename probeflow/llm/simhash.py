@@ -23,8 +23,8 @@ from probeflow.llm.components import connected_components
 from probeflow.llm.text import map_texts, saved, text_bytes, whole_groups
 from probeflow.sources import table_path
 
-#: Buckets up to this size are compared directly; also the queries searched at a time.
-SMALL, QUERIES = 32, 256
+#: Fingerprints searched for at a time, times the size of their buckets.
+PAIRS = 1 << 22
 #: Children of an index node.
 FANOUT = 8
 LANES = np.uint64(0x0101010101010101)
@@ -77,62 +77,68 @@ def merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class GrayIndex:
-    """Nodes over fingerprints in Gray order, from single ones up to a few top nodes."""
+    """A tree over each bucket's fingerprints in Gray order, from single ones up to one root.
 
-    def __init__(self, prints: np.ndarray):
-        self.size = len(prints)
-        every, some = [prints], [prints]
-        while len(every[-1]) > FANOUT:
-            at = np.arange(0, len(every[-1]), FANOUT)
+    Rows are ordered by bucket and Gray rank.  The trees of all buckets are built
+    and searched together, level by level.
+    """
+
+    def __init__(self, bucket: np.ndarray, prints: np.ndarray):
+        begin = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1))
+        size = np.diff(begin, append=len(prints))
+        self.root = np.repeat(np.arange(len(size)), size)
+        self.place = np.arange(len(prints)) - np.repeat(begin, size)
+        self.weight = np.repeat(size, size)
+        every, some, self.below = [prints], [prints], []
+        while size.max() > 1:
+            nodes = -(-size // FANOUT)
+            first = np.cumsum(nodes) - nodes
+            at = np.repeat(begin - first * FANOUT, nodes) + np.arange(nodes.sum()) * FANOUT
             every.append(np.bitwise_and.reduceat(every[-1], at))
             some.append(np.bitwise_or.reduceat(some[-1], at))
+            self.below.append(np.append(at, len(every[-2])))
+            begin, size = first, nodes
         self.shared = [a | ~o for a, o in zip(every, some)]
         self.value = every
 
-    def links(self, label: np.ndarray, first: int, last: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """Links of the queries ``first`` to ``last`` with later positions in other components."""
+    def queries(self) -> Iterator[np.ndarray]:
+        """All positions of shared buckets, in blocks that meet at most ``PAIRS`` others.
+
+        Positions spread widely over a bucket come first, so that its large
+        components are joined before most of their members are searched for.
+        """
+        spread = sum((self.place % FANOUT**level == 0).astype(np.int8) for level in range(1, len(self.value)))
+        order = np.argsort(-spread, kind="stable") if len(self.value) > 1 else self.place[:0]
+        order = order[self.weight[order] > 1]
+        block = np.cumsum(self.weight[order]) // PAIRS
+        return iter(np.split(order, np.flatnonzero(np.diff(block)) + 1))
+
+    def links(self, label: np.ndarray, query: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+        """Links of the positions ``query`` with fingerprints of other components."""
         low, high = [label], [label]
-        for level in self.value[1:]:
-            at = np.arange(0, len(low[-1]), FANOUT)
-            low.append(np.minimum.reduceat(low[-1], at))
-            high.append(np.maximum.reduceat(high[-1], at))
-        top = len(self.value) - 1
-        query = np.repeat(np.arange(first, last), len(self.value[top]))
-        node = np.tile(np.arange(len(self.value[top])), last - first)
+        for below in self.below:
+            low.append(np.minimum.reduceat(low[-1], below[:-1]))
+            high.append(np.maximum.reduceat(high[-1], below[:-1]))
+        node = self.root[query]
         off, seen = np.zeros(len(query), np.uint8), np.zeros(len(query), np.uint64)
-        for level in range(top, -1, -1):
-            shared = self.shared[level][node]
+        for level in range(len(self.value) - 1, -1, -1):
+            shared, own = self.shared[level][node], label[query]
             off = off + np.bitwise_count((self.value[0][query] ^ self.value[level][node]) & shared & ~seen)
-            own = label[query]
-            left = (off <= distance) & ((node + 1) * FANOUT**level > query + 1)
-            left &= (low[level][node] != own) | (high[level][node] != own)
+            left = (off <= distance) & ((low[level][node] != own) | (high[level][node] != own))
             query, node, off, seen = query[left], node[left], off[left], shared[left]
             if level:
-                below = node[:, None] * FANOUT + np.arange(FANOUT)
-                real = below < len(self.value[level - 1])
-                query, off, seen = (np.repeat(x, real.sum(1)) for x in (query, off, seen))
-                node = below[real]
+                first = self.below[level - 1][node]
+                number = self.below[level - 1][node + 1] - first
+                node = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number - first, number)
+                query, off, seen = (np.repeat(x, number) for x in (query, off, seen))
         return query, node
 
 
 def linked(bucket: np.ndarray, prints: np.ndarray, distance: int) -> np.ndarray:
     """Labels of the components within buckets; rows are ordered by bucket and Gray rank."""
-    label = np.arange(len(prints))
-    begin = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1))
-    size = np.diff(begin, append=len(prints))
-    near = np.repeat(size <= SMALL, size)
-    links = [(label[:0], label[:0])]
-    for step in range(1, min(SMALL, int(size.max()))):
-        one = np.flatnonzero((bucket[step:] == bucket[:-step]) & ((step == 1) | near[step:]))
-        if len(one):
-            one = one[np.bitwise_count(prints[one] ^ prints[one + step]) <= distance]
-            links.append((one, one + step))
-    label = merge(label, *(np.concatenate(x) for x in zip(*links)))
-    for a, n in zip(begin[size > SMALL].tolist(), size[size > SMALL].tolist()):
-        index, own = GrayIndex(prints[a : a + n]), label[a : a + n] - a
-        for first in range(0, n, QUERIES):
-            own = merge(own, *index.links(own, first, min(n, first + QUERIES), distance))
-        label[a : a + n] = own + a
+    index, label = GrayIndex(bucket, prints), np.arange(len(prints))
+    for query in index.queries():
+        label = merge(label, *index.links(label, query, distance))
     return label
 
 
@@ -145,58 +151,74 @@ def gray_rank(prints: np.ndarray) -> np.ndarray:
 def _bucket_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Links that join the components of each bucket; ``batches`` are sorted by bucket."""
     for table, bucket in whole_groups(batches, 2):
-        prints, node = (table[name].to_numpy() for name in ("fingerprint", "node"))
+        prints = table["fingerprint"].to_numpy()
         order = np.lexsort((gray_rank(prints.view(np.uint64)), bucket))
-        node, label = node[order], linked(bucket[order], prints[order].view(np.uint64), distance)
-        own = label != np.arange(len(label))
-        yield pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[label[own]])], ["a", "b"])
+        label = linked(bucket[order], prints[order].view(np.uint64), distance)
+        own = np.flatnonzero(label != np.arange(len(label)))
+        node = table["node"].combine_chunks()
+        ends = [node.take(pa.array(order[x])) for x in (own, label[own])]
+        yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
 
-def near_duplicates(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, distance: int = 4, seed: int = 42
-) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` of every document.
+def _grouped(docs: DataFrame, text: str, doc_id: str, shingle: int, distance: int, seed: int) -> DataFrame:
+    """``(doc_id, content, fingerprint, first)`` of every document.
 
-    Texts are compared by white-space separated words without ASCII case.  Two
-    documents are linked if their fingerprints differ in at most ``distance``
-    bits; ``component_id`` is the smallest id that links lead to.  Null, empty
-    and blank texts have fingerprint zero and are linked like any other.  Each
-    input row gives a row, repeated ones too.  A document without an id takes
-    part with the others of its fingerprint; if none of those has an id, its
-    component is null.
+    ``content`` is a hash of the text.  ``first`` is the first document of the
+    group: whether it lacks an id, its id, and its fingerprint, which tells apart
+    documents that share an id.
     """
-    docs = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    signed = saved(fingerprints(docs, "text", shingle, seed, ["doc_id"]), "fingerprints")
-    prints = saved(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
+    own = F.col(f"`{text}`").cast("string")
+    docs = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), own.alias("text"), F.xxhash64(own).alias("content"))
+    signed = saved(fingerprints(docs, "text", shingle, seed, ["doc_id", "content"]), "fingerprints")
+    node = F.struct(F.col("least").isNull().alias("unnamed"), F.col("least").alias("doc_id"), "fingerprint")
+    prints = saved(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).select("fingerprint", node.alias("node")), "fingerprints")
 
     edge = np.linspace(0, 64, distance + 3).round().astype(int).tolist()
     blocks = [(1 << b) - (1 << a) for a, b in zip(edge, edge[1:])]
     masks = [(a | b) - ((a | b) >> 63 << 64) for a, b in combinations(blocks, 2)]
     keys = [F.struct(F.lit(i).cast("long").alias("pair"), F.col("fingerprint").bitwiseAND(m).alias("bits")) for i, m in enumerate(masks)]
     dealt = (
-        prints.where("node is not null")
-        .select(F.explode(F.array(*keys)).alias("key"), "fingerprint", "node")
+        prints.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", "node")
         .select("key.*", "fingerprint", "node")
         .repartition("pair", "bits")
         .sortWithinPartitions("pair", "bits")
     )
-    links = dealt.mapInArrow(lambda batches: _bucket_links(batches, distance), "a bigint, b bigint")
+    kind = prints.schema["node"].dataType.simpleString()
+    links = dealt.mapInArrow(lambda batches: _bucket_links(batches, distance), f"a {kind}, b {kind}")
     above = connected_components(links)
-    named = prints.join(above, "node", "left")
-    named = named.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = prints.join(above, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("first"))
+    return signed.join(named, "fingerprint")
+
 
+def near_duplicates(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, distance: int = 4, seed: int = 42
+) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` of every document.
 
-def without_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **settings) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    Texts are compared by white-space separated words without ASCII case.  Two
+    documents are linked if their fingerprints differ in at most ``distance``
+    bits; ``component_id`` is the smallest id that links lead to.  Null, empty
+    and blank texts have fingerprint zero and are linked like any other.  Each
+    input row gives a row, repeated ones too.  Documents without an id are
+    linked too; a group in which none has an id has a null ``component_id``.
+    """
+    return _grouped(docs, text, doc_id, shingle, distance, seed).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def without_near_duplicates(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, distance: int = 4, seed: int = 42
+) -> DataFrame:
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays.  Rows
-    without an id cannot be told apart; they stay as they are.
+    Different texts that share an id are different documents.  A group without
+    any id keeps one document too.
     """
-    found = near_duplicates(docs, text, doc_id, **settings)
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct()
-    kept = docs.join(first, F.col(f"`{doc_id}`") == F.col("__first"), "left_semi").dropDuplicates([doc_id])
-    return kept.unionByName(docs.where(F.col(f"`{doc_id}`").isNull()))
+    found = _grouped(docs, text, doc_id, shingle, distance, seed)
+    chosen = found.where("doc_id <=> first.doc_id and fingerprint = first.fingerprint")
+    chosen = chosen.groupBy(F.col("doc_id").alias("__id"), "fingerprint").agg(F.min("content").alias("__content"))
+    marked = docs.withColumn("__own", F.xxhash64(F.col(f"`{text}`").cast("string")))
+    same = F.col(f"`{doc_id}`").cast("long").eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__content"))
+    return marked.join(chosen.select("__id", "__content"), same, "left_semi").dropDuplicates([doc_id, "__own"]).drop("__own")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Near duplicates: fingerprints and links against brute force, and odd rows."""
 
+import os
+
 import numpy as np
 import pytest
 import xxhash
 
 from probeflow.llm.components import connected_components
 from probeflow.llm.simhash import fingerprint, gray_rank, linked, merge, near_duplicates, without_near_duplicates
-from texts import none, odd
+from texts import SCHEMA, none, odd
 
 
 def test_fingerprint():
@@ -43,4 +45,34 @@ def test_odd_rows(spark):
     assert near_duplicates(none(spark)).count() == 0
     kept = without_near_duplicates(odd(spark))
     assert kept.columns == odd(spark).columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]
+
+
+def test_small_buckets_are_searched_too():
+    random = np.random.default_rng(8)
+    bucket = np.repeat(np.arange(900), random.integers(1, 12, 900))
+    prints = random.integers(0, 2**63, 900, dtype=np.uint64)[bucket]
+    for _ in range(3):
+        prints = prints ^ (np.uint64(1) << random.integers(0, 64, len(prints)).astype(np.uint64))
+    order = np.lexsort((gray_rank(prints), bucket))
+    prints = prints[order]
+    near = (np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4) & (bucket[:, None] == bucket[None, :])
+    assert (linked(bucket, prints, 4) == merge(np.arange(len(prints)), *np.nonzero(near))).all()
+
+
+def test_groups_of_documents(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    rows = near_duplicates(docs).orderBy("doc_id").collect()
+    prints = np.array([r.fingerprint for r in rows], np.int64).view(np.uint64)
+    label = merge(np.arange(len(rows)), *np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4))
+    assert [r.component_id for r in rows] == [rows[i].doc_id for i in label]
+    assert len(set(label.tolist())) < len(rows)
+
+
+def test_different_texts_with_one_id_stay(spark):
+    words = [f"{a}{b}" for a in "bcdfgh" for b in "aeiou"]
+    one, other, third = " ".join(words), " ".join(words[::-1]), " ".join(w * 2 for w in words)
+    rows = [(1, one), (1, other), (1, one), (2, other), (None, one), (None, third), (None, third)]
+    docs = spark.createDataFrame([(i, t, "a", None, n) for n, (i, t) in enumerate(rows)], SCHEMA)
+    kept = without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (1, other), (0, third)])
