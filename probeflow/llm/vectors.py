@@ -47,7 +47,7 @@ class KDTree:
         """The largest inner product that any vector of a node's box can reach."""
         return product(np.maximum(queries, 0), self.high) + product(np.minimum(queries, 0), self.low)
 
-    def improve(self, own: int, query: np.ndarray, bounds: np.ndarray, best: list[tuple[int, int]], k: int) -> list:
+    def improve(self, query: np.ndarray, bounds: np.ndarray, best: list[tuple[int, int]], k: int) -> list:
         """The ``k`` best ``(-score, id)`` of ``best`` and of this tree, nodes with the best bound first."""
         queue = [(-bounds[0], 0)]
         while queue:
@@ -63,9 +63,7 @@ class KDTree:
                 continue
             ids, vectors = self.parts[node]
             scores = product(query[None], vectors)[0]
-            near = ids != own
-            if len(best) == k:
-                near &= scores >= -best[-1][0]
+            near = scores >= (-best[-1][0] if len(best) == k else -math.inf)
             order = np.lexsort((ids[near], -scores[near]))[:k]
             found = zip((-scores[near][order]).tolist(), ids[near][order].tolist())
             best = heapq.nsmallest(k, [*best, *found])
@@ -80,6 +78,11 @@ def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
+def long(score: float) -> int:
+    """The nearest number that a long holds."""
+    return min(max(int(score), -(2**63)), 2**63 - 1)
+
+
 def quantised(ids: pa.Array, vectors: pa.Array, scale: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids and ``floor(scale * x)`` of the usable vectors, for each length that occurs."""
     size = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -108,42 +111,47 @@ def nearest(
     inner product, held to the range of a long.  Equal scores go to the smaller
     id.  Vectors that are null, empty, without id, or that hold a null or
     non-finite component take no part, and only vectors of the query's length
-    are compared with it.  A repeated query id is one query; repeated vectors
-    are candidates each.  Queries are sent out in blocks of about ``block``
-    rows, each block a pass over the vectors.
+    are compared with it.  Each row of ``queries`` is a query, and each row of
+    ``vectors`` but its own is a candidate, repeated ids and vectors included;
+    queries that share an id have their ranks under that id.  Queries are sent
+    out in blocks of about ``block`` rows, each block a pass over the vectors.
     """
     pick = [F.col(f"`{vec_id}`").cast("long").alias("id"), F.col(f"`{embedding}`").cast("array<double>").alias("v")]
-    queries = queries.select(*pick).where("id is not null and v is not null").dropDuplicates(["id"])
+    queries = queries.select(*pick).where("id is not null and v is not null")
     blocks = max(1, math.ceil(queries.count() / block))
     vectors = vectors.select(*pick)
     context, found = vectors.sparkSession.sparkContext, []
     for number in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow().combine_chunks()
+        rows = queries.where(F.pmod(F.xxhash64("id", "v"), F.lit(blocks)) == number).toArrow().combine_chunks()
         column = lambda i: rows.column(i).combine_chunks() if rows.num_rows else pa.array([], rows.schema.types[i])
         sent = context.broadcast(list(quantised(column(0), column(1), scale)))
-        found.append(vectors.mapInArrow(_search(sent, k, scale), "query_id bigint, vec_id bigint, score bigint"))
+        one = vectors.mapInArrow(_search(sent, k + 1, scale), "query bigint, query_id bigint, own bigint, vec_id bigint, score bigint")
+        found.append(one.withColumn("block", F.lit(number)))
     every = found[0]
     for other in found[1:]:
         every = every.unionAll(other)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    order = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id").rowsBetween(Window.unboundedPreceding, 0)
+    # The query's own row is among one more than k, unless k others are before it.
+    own = (F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("own"))
+    ranked = every.withColumn("passed", F.sum(own.cast("int")).over(order)).withColumn("place", F.count("*").over(order))
+    ranked = ranked.where(~(own & (F.col("passed") == 1)))
+    rank = (F.col("place") - F.least("passed", F.lit(1))).cast("int")
+    return ranked.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search(sent, k: int, scale: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, list[tuple[int, int]]] = {}  # carried from shard to shard, so later trees are cut early
+        best: dict[tuple[int, int], list[tuple[int, int]]] = {}  # carried from shard to shard, so later trees are cut early
 
         def shard(held: list[pa.RecordBatch]) -> None:
             table = pa.Table.from_batches(held).combine_chunks()
             if not table.num_rows:
                 return
             trees = {v.shape[1]: KDTree(i, v) for i, v in quantised(table.column(0).chunk(0), table.column(1).chunk(0), scale)}
-            for ids, queries in sent.value:
+            for group, (_, queries) in enumerate(sent.value):
                 if tree := trees.get(queries.shape[1]):
-                    bounds = tree.bounds(queries)
-                    for own, query, bound in zip(ids.tolist(), queries, bounds):
-                        best[own] = tree.improve(own, query, bound, best.get(own, []), k)
+                    for number, (query, bound) in enumerate(zip(queries, tree.bounds(queries))):
+                        best[group, number] = tree.improve(query, bound, best.get((group, number), []), k)
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -153,9 +161,13 @@ def _search(sent, k: int, scale: int):
                 held = []
         if held:
             shard(held)
-        rows = [(q, i, min(max(int(-s), -(2**63)), 2**63 - 1)) for q, found in best.items() for s, i in found]
-        columns = list(zip(*rows)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+        rows = []
+        for (group, number), found in best.items():
+            ids, queries = sent.value[group]
+            own = long(product(queries[number][None], queries[number][None])[0, 0])
+            rows += [(group << 32 | number, int(ids[number]), own, i, long(-s)) for s, i in found]
+        columns = list(zip(*rows)) or [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query", "query_id", "own", "vec_id", "score"])
 
     return run
 

@@ -29,3 +29,12 @@ def test_nearest(spark):
         assert sorted(map(tuple, found.collect())) == by_hand(rows, queries, 5)
     assert nearest(vectors, vectors.where("vec_id = 2004")).count() == 0
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_only_the_own_row_is_left_out(spark):
+    rows = [(1, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [1.0, 0.0]), (2, [3.0, 0.0]), (3, [-1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(2)
+    found = sorted(map(tuple, nearest(vectors, vectors.where("vec_id = 1"), k=3, scale=1).collect()))
+    one = [(1, 1, 2, 3), (1, 2, 1, 2), (1, 3, 1, 1)]
+    two = [(1, 1, 2, 6), (1, 2, 1, 2), (1, 3, 1, 2)]
+    assert found == sorted(one + one + two)
