@@ -106,12 +106,13 @@ def mixed_documents(docs: DataFrame, text: str = "text", **settings) -> DataFram
     Where a budget ends inside a document, its last row has only the first
     words.  Documents without words are not part of a mix.
     """
-    taken = mix(docs.withColumn("size", word_count(F.col(f"`{text}`"))), "size", **settings).where("taken > 0")
-    taken = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
-    words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    part = (F.col("taken") % F.col("size")).cast("int")
-    cut = F.col("epoch") * F.col("size") > F.col("taken")
-    return taken.withColumn(text, F.when(cut, F.array_join(F.slice(words, 1, part), "")).otherwise(F.col(f"`{text}`")))
+    words = F.col("__words")
+    taken = mix(docs.withColumn("__words", word_count(F.col(f"`{text}`"))), "__words", **settings).where("taken > 0")
+    taken = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / words))))
+    every = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    part = (F.col("taken") % words).cast("int")
+    cut = F.col("epoch") * words > F.col("taken")
+    return taken.withColumn(text, F.when(cut, F.array_join(F.slice(every, 1, part), "")).otherwise(F.col(f"`{text}`"))).drop("__words")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

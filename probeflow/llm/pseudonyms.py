@@ -9,6 +9,9 @@ have no such domain; they are replaced by keyed digests.
 
 from __future__ import annotations
 
+import secrets
+from functools import cache
+
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -187,9 +190,19 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     ).drop("__found", "__new")
 
 
+@cache
+def drawn_key() -> str:
+    """A random key that lasts as long as this process."""
+    return secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of this installation, from the session; without one, pseudonyms are only good for trials."""
-    return spark.conf.get("spark.probeflow.pseudonymKey", "trial")
+    """The secret of this installation, from the session setting ``spark.probeflow.pseudonymKey``.
+
+    Without one, a key is drawn: equal values are then linked within one run of
+    the program, but not with those of other runs.
+    """
+    return spark.conf.get("spark.probeflow.pseudonymKey", None) or drawn_key()
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
