@@ -13,14 +13,14 @@ from probeflow.llm.mixing import mixed_documents
 from probeflow.llm.pseudonyms import pseudonym_key, pseudonymise, with_length
 from probeflow.llm.quality import learn_quality, with_score, with_statistics
 from probeflow.llm.simhash import without_near_duplicates
-from probeflow.llm.text import saved
+from probeflow.llm.text import accepted, saved
 from probeflow.sources import table_path
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality model accepts."""
     model, _ = learn_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return with_score(with_statistics(docs), model).where("score >= 0.5").select(docs.columns)
+    return accepted(docs, "text", lambda texts: with_score(with_statistics(texts), model), "score >= 0.5")
 
 
 def first_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def first_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold passages of the benchmark."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return find_benchmark_passages(docs, items).where("n_hit = 0").select(docs.columns)
+    return accepted(docs, "text", lambda texts: find_benchmark_passages(texts, items), "n_hit = 0")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
