@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import secrets
 from functools import cache
-
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
