@@ -45,3 +45,20 @@ def audit(stored: DataFrame, computed: DataFrame, keys, measures, date_col: str
     matches = F.coalesce(F.col("_s") & F.col("_c") & same, F.lit(False))
     ordered = [x for m in measures for x in (f"stored_{m}", f"computed_{m}")]
     return j.select(*keys, *ordered, matches.alias("matches"))
+
+
+def changed_values(stored: DataFrame, corrected: DataFrame, keys: list[str], measures: list[str], report: str) -> DataFrame:
+    """``(report, sensor_id, period_start, measure, stored, corrected)`` for each
+    value that differs between two versions of a report; a missing row has nulls."""
+    both = stored.alias("s").join(corrected.alias("c"), keys, "full_outer")
+    hours = F.col("visit_hour") if "visit_hour" in keys else F.lit(0)
+    values = [F.struct(F.lit(m).alias("measure"), F.col(f"s.{m}").alias("stored"), F.col(f"c.{m}").alias("corrected")) for m in measures]
+    return (
+        both.select(
+            F.lit(report).alias("report"),
+            "sensor_id",
+            F.timestamp_seconds(F.unix_date("visit_date").cast("long") * 86400 + hours * 3600).alias("period_start"),
+            F.inline(F.array(*values)),
+        )
+        .where(~F.col("stored").eqNullSafe(F.col("corrected")))
+    )

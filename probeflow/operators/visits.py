@@ -59,6 +59,13 @@ def hourly_visits(probes: DataFrame) -> DataFrame:
     )
 
 
+def joined_hours(hourly: DataFrame) -> DataFrame:
+    """The daily visits that hourly ones are parts of."""
+    return hourly.groupBy(*VISIT_KEY).agg(
+        F.sum("probe_count").alias("probe_count"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+
+
 def first_sightings(probes: DataFrame) -> DataFrame:
     """Per (sensor, device) pair of counted probes, the first probe time and its
     UTC date."""

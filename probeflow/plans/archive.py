@@ -85,9 +85,7 @@ def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices that come back to a sensor in the weeks after their first, from
     archive, feed and history together."""
     t = Tables(spark, tables_dir)
-    columns = ["sensor_id", "ts", "device_id"]
-    probes = t.probe_archive().select(*columns).unionByName(t.feed_probes().select(*columns))
-    return journeys.visitor_retention(probes, t.device_history())
+    return journeys.visitor_retention(t.every_probe(), t.device_history())
 
 
 def new_returning(spark: SparkSession, tables_dir: str) -> DataFrame:

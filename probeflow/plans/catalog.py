@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from probeflow.plans import archive, delivery, events, feed, landings, merges, sketch, streams
+from probeflow.plans import archive, delivery, events, feed, landings, merges, sketch, streams, visitors
 
 JOBS = {
     "parse_probes": feed.parse_probes,
@@ -75,4 +75,7 @@ JOBS = {
     "stream_bloom_update": streams.stream_bloom_update,
     "jdbc_report_sink": delivery.jdbc_report_sink,
     "backfill_reports": delivery.backfill_reports,
+    "repair_reports": delivery.repair_reports,
+    "visitor_reach": visitors.visitor_reach,
+    "staff_devices": visitors.staff_devices,
 }

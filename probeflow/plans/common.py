@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probeflow import session, sources
 from probeflow.operators.parse import parse_lines, accepted_probes
-from probeflow.operators.visits import daily_visits
+from probeflow.operators.visits import counted_probes, daily_visits
 from probeflow.sinks.history_store import DeviceHistoryStore
 from probeflow.sinks.tables import create_table, read_table
 
@@ -43,6 +43,11 @@ class Tables:
         """Probes accepted from the raw feed, with ``seq`` and ``batch_id``."""
         return accepted_probes(parse_lines(self.probe_lines()))
 
+    def every_probe(self) -> DataFrame:
+        """``(sensor_id, ts, device_id)`` of the counted probes of archive and feed together."""
+        columns = ["sensor_id", "ts", "device_id"]
+        return counted_probes(self.probe_archive()).select(*columns).unionByName(self.feed_probes().select(*columns))
+
     def archive_visits(self) -> DataFrame:
         return daily_visits(self.probe_archive())
 
