@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from probeflow import schemas
 from probeflow.operators import feed_health, merge, parse, peaks, visits
 from probeflow.plans.common import Tables, history_store, run_dir
+from probeflow.sinks.folders import located
 from probeflow.sinks.snapshots import SnapshotTable
 from probeflow.sinks.tables import create_table, read_table
 
@@ -59,19 +60,30 @@ def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_health.sensor_health(parse.parse_lines(Tables(spark, tables_dir).probe_lines()))
 
 
-def archive_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_feed(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
     """The feed's probes landed in the archive.  Feed lines are parsed once, with
-    rejected ones in quarantine; the enlarged archive is written beside the old
-    one, by UTC date.  Returns the probes it adds."""
+    rejected ones in quarantine.  Returns the probes that it adds.
+
+    The archive at ``archive_path`` lasts from run to run; without it, each run
+    has its own.  It starts as a copy of the stored one, ordered by UTC date.
+    From then on a landing reads only the dates between its first and last probe
+    and adds files to those that it has new probes of.  One that fails half-way
+    is repeated: it then adds what is still missing.
+    """
     t = Tables(spark, tables_dir)
     root = run_dir(spark, "archive_feed")
+    archive = archive_path or root + "/probe_archive"
+    files, complete = located(spark, archive + "/_SUCCESS")
+    if not files.exists(complete):
+        create_table(visits.with_visit_date(t.probe_archive()), archive)
     write_parsed_feed(parse.parse_lines(t.probe_lines()), root + "/feed")
-    stored = t.probe_archive()
-    new = parse.unarchived_probes(read_parsed_probes(spark, root + "/feed"), stored)
-    create_table(visits.with_visit_date(new), root + "/added")
+    probes = read_parsed_probes(spark, root + "/feed")
+    first, last = visits.with_visit_date(probes).agg(F.min("visit_date"), F.max("visit_date")).first()
+    stored = read_table(spark, archive, schemas.DATED_ARCHIVE).where(F.col("visit_date").between(F.lit(first), F.lit(last)))
+    create_table(visits.with_visit_date(parse.unarchived_probes(probes, stored)), root + "/added")
     added = read_table(spark, root + "/added", schemas.ARCHIVED_PROBES).select(*schemas.ARCHIVED_PROBES.fieldNames())
-    enlarged = stored.unionByName(added.drop("seq"))
-    create_table(visits.with_visit_date(enlarged), root + "/probe_archive")
+    landed = visits.with_visit_date(added.drop("seq")).hint("rebalance", "visit_date")
+    landed.write.mode("append").partitionBy("visit_date").parquet(archive)
     return added
 
 

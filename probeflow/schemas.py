@@ -37,6 +37,9 @@ PROBE_ARCHIVE = _schema(
     ("rssi", IntegerType()),
 )
 
+# The archive in folders by UTC date.
+DATED_ARCHIVE = StructType([*PROBE_ARCHIVE.fields, StructField("visit_date", DateType(), True)])
+
 PROBES = _schema(
     ("seq", LongType()),
     ("batch_id", LongType()),
