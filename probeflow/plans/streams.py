@@ -8,12 +8,13 @@ processing-time trigger (``available_now=False``).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probeflow import session
+from probeflow import session, sources
 from probeflow.operators import reports, visits
 from probeflow.plans.common import Tables, history_store, run_dir
 from probeflow.sinks.history_store import DeviceHistoryStore, input_tag
@@ -68,14 +69,21 @@ def stream_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visit_stream(Tables(spark, tables_dir), "stream_daily_dwell").dwell()
 
 
+#: A file of a feed that lands in halves holds about so many lines, however long the feed is.
+FILE_LINES = 250_000
+
+
 def _feed_in_halves(t: Tables, path: str, batches: int = 1, by: str = "seq") -> Iterator[DataFrame]:
     """The feed as a stream that ends half-way through, then the same stream once
-    the other half has arrived; each half takes so many micro-batches."""
-    lines = t.probe_lines()
-    half = lines.agg(F.percentile_approx(by, 0.5)).first()[0]
+    the other half has arrived; each half takes so many micro-batches, of as many
+    files as its lines fill."""
+    lines = sources.read_probe_lines(t.spark, t.path("probe_lines"))
+    half, count = lines.agg(F.percentile_approx(by, 0.5), F.count("*")).first()
+    files = max(1, math.ceil(count / (2 * batches * FILE_LINES)))
     for arrived in (F.col(by) <= half, F.col(by) > half):
-        lines.where(arrived).repartitionByRange(batches, by).write.mode("append").parquet(path)
-        yield feed_stream(t.spark, path, max_files_per_trigger=1)
+        # Lines of one arrival batch may fill several files.
+        lines.where(arrived).repartitionByRange(batches * files, by, "seq").write.mode("append").parquet(path)
+        yield feed_stream(t.spark, path, max_files_per_trigger=files)
 
 
 def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,11 +11,14 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from fixtures import VISIT_PROBES, as_dict
 from probeflow.operators import dwell, reports, visits
 from probeflow.operators.parse import parse_probes
+from probeflow.plans import streams
+from probeflow.plans.common import Tables
 from probeflow.sinks.history_store import DeviceHistoryStore
 from probeflow.streaming import jobs
 from probeflow.streaming.late import OnTimeFeed, WatermarkedVisits
@@ -102,8 +105,6 @@ def test_traffic_and_new_returning_streams(spark):
         ("A", "2017-03-08"): (1, 1),
         ("B", "2017-03-07"): (1, 0),
     }
-    from pyspark.sql import functions as F
-
     refreshed = store.read().groupBy("sensor_id", "device_id").agg(F.min("first_seen").alias("first_seen"))
     final = {(r.sensor_id, r.device_id): r.first_seen for r in refreshed.collect()}
     assert len(final) == 8
@@ -150,6 +151,25 @@ def test_watermark_within_an_arrival_batch(spark):
     assert max(on_time.marks.read().collect()).newest == int(dt.datetime(2017, 3, 7, 12, tzinfo=dt.timezone.utc).timestamp()) * 10**6
 
 
+@pytest.mark.parametrize("by, batches", [("seq", 2), ("batch_id", 1)])
+def test_halves_of_a_feed_land_in_files_of_bounded_size(spark, monkeypatch, by, batches):
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(root + "/probe_lines.parquet")
+    # All lines of the first half are of one arrival batch.
+    land(root + "/probe_lines.parquet", "all.parquet", [(i, max(0, i - 40), f"A\t2017-03-07 10:00:00\td{i}\t-60") for i in range(80)])
+    monkeypatch.setattr(streams, "FILE_LINES", 10, raising=False)
+    landed = 0
+    for feed in streams._feed_in_halves(Tables(spark, root), root + "/feed", batches=batches, by=by):
+        stream = jobs.VisitStream(spark, root + "/job")
+        query = stream.start(feed, available_now=True)
+        run(query)
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
+        sizes = [pq.read_metadata(os.path.join(root, "feed", f)).num_rows for f in os.listdir(root + "/feed") if f.endswith(".parquet")]
+        assert max(sizes) <= 15 and sum(sizes) > landed
+        landed = sum(sizes)
+    assert landed == 80 and stream.visits.read().count() == 80
+
+
 def test_feed_parser_writes_each_line_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     feed = os.path.join(root, "feed")
