@@ -32,6 +32,10 @@ HOURLY_DELAY = "60 minutes"
 MARKS = StructType([StructField(c, LongType()) for c in ("epoch", "batch_id", "newest_before", "newest")])
 
 
+#: Arrival batches are searched for the newest earlier time apart in each stretch of so many numbers.
+STRETCH = 1 << 12
+
+
 class OnTimeFeed:
     """The probes of a feed that arrive before their watermark, as a folder of micro-batches.
 
@@ -67,8 +71,11 @@ class OnTimeFeed:
 
     def _batch_marks(self, probes: DataFrame, last) -> DataFrame:
         """``(batch_id, newest, newest_before)``, one row for each arrival batch."""
-        newest = probes.groupBy("batch_id").agg(F.max(F.unix_micros("ts")).alias("newest"))
-        earlier = F.max("newest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        newest = probes.groupBy("batch_id").agg(F.max(F.unix_micros("ts")).alias("newest")).withColumn("stretch", F.floor(F.col("batch_id") / STRETCH))
+        before = lambda window: F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+        stretches = newest.groupBy("stretch").agg(F.max("newest").alias("newest")).select("stretch", before(Window.orderBy("stretch")).alias("newest_in_earlier"))
+        newest = newest.withColumn("newest_in_stretch", before(Window.partitionBy("stretch").orderBy("batch_id"))).join(stretches, "stretch")
+        earlier = F.greatest("newest_in_stretch", "newest_in_earlier")
         if last is None:
             return newest.select("batch_id", "newest", earlier.alias("newest_before"))
         # The last micro-batch may have ended within this arrival batch.

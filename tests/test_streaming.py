@@ -20,7 +20,7 @@ from probeflow.operators.parse import parse_probes
 from probeflow.plans import streams
 from probeflow.plans.common import Tables
 from probeflow.sinks.history_store import DeviceHistoryStore
-from probeflow.streaming import jobs
+from probeflow.streaming import jobs, late
 from probeflow.streaming.late import OnTimeFeed, WatermarkedVisits
 from probeflow.streaming.sources import feed_stream
 
@@ -151,6 +151,23 @@ def test_watermark_within_an_arrival_batch(spark):
     assert max(on_time.marks.read().collect()).newest == int(dt.datetime(2017, 3, 7, 12, tzinfo=dt.timezone.utc).timestamp()) * 10**6
 
 
+def test_watermark_is_searched_by_stretches_of_arrival_batches(spark, monkeypatch):
+    # No task gets all arrival batches, and the newest earlier time is still that of all before.
+    monkeypatch.setattr(late, "STRETCH", 3)
+    minutes = [5, 3, 9, 1, 2, 20, 4, 4, 30, 6, 7, 8]
+    probes = spark.createDataFrame([(b, dt.datetime(2017, 3, 7, 10, m, tzinfo=dt.timezone.utc)) for b, m in enumerate(minutes)], "batch_id long, ts timestamp")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        marks = OnTimeFeed(spark, tempfile.mkdtemp(prefix="stream-"), "60 minutes")._batch_marks(probes, None)
+        rows = marks.select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ten = int(dt.datetime(2017, 3, 7, 10, tzinfo=dt.timezone.utc).timestamp())
+    before = {r.batch_id: r.newest_before and (r.newest_before // 10**6 - ten) // 60 for r in rows}
+    assert before == {b: max(minutes[:b], default=None) for b in range(len(minutes))}
+    assert len({r.task for r in rows}) > 1
+
+
 @pytest.mark.parametrize("by, batches", [("seq", 2), ("batch_id", 1)])
 def test_halves_of_a_feed_land_in_files_of_bounded_size(spark, monkeypatch, by, batches):
     root = tempfile.mkdtemp(prefix="stream-")
