@@ -108,8 +108,9 @@ class VisitStream:
         return _triggered(writer, available_now).start()
 
     def process_batch(self, lines: DataFrame, epoch: int) -> None:
-        # A gateway may land a few large files, which would keep a few cores busy.
-        parsed = parsed_feed_rows(lines.repartition(self.spark.sparkContext.defaultParallelism)).persist()
+        # A gateway may land a few large files, which would keep a few cores busy; tasks get
+        # parts of a bounded size, however much has landed.
+        parsed = parsed_feed_rows(lines.hint("rebalance")).persist()
         try:
             if self.keep_rejects:
                 self.quarantine.merge(self.tag, before=epoch)
