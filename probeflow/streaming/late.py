@@ -61,8 +61,9 @@ class OnTimeFeed:
             # What an earlier attempt at this micro-batch has left is not looked at.
             last = self.marks.read().where(F.col("epoch") < epoch).orderBy(F.desc("epoch")).first()
             marks = self._batch_marks(probes, last).persist()
-            publish(self._on_time(probes, marks), self.root + "/probes", f"epoch={epoch}")
             new = marks.orderBy(F.desc("batch_id")).select("batch_id", "newest_before", F.greatest("newest_before", "newest")).first()
+            # The marks are stored by now and their size is known: while they are few, the probes are joined where they lie.
+            publish(self._on_time(probes, marks), self.root + "/probes", f"epoch={epoch}")
             rows = [tuple(last)] if last else []
             self.marks.replace(self.spark.createDataFrame([*rows, (epoch, *new)] if new else rows, MARKS))
             marks.unpersist()

@@ -19,6 +19,7 @@ from probeflow.operators import dwell, reports, visits
 from probeflow.operators.parse import parse_probes
 from probeflow.plans import streams
 from probeflow.plans.common import Tables
+from probeflow.sinks import folders
 from probeflow.sinks.history_store import DeviceHistoryStore
 from probeflow.streaming import jobs, late
 from probeflow.streaming.late import OnTimeFeed, WatermarkedVisits
@@ -168,6 +169,28 @@ def test_watermark_is_searched_by_stretches_of_arrival_batches(spark, monkeypatc
     assert len({r.task for r in rows}) > 1
 
 
+def test_on_time_probes_are_found_where_they_lie(spark, monkeypatch):
+    # The newest times of a few arrival batches go to the probes, instead of all probes to other tasks.
+    root = tempfile.mkdtemp(prefix="stream-")
+    land(root, "feed.parquet", [(i, i // 100, f"A\t2017-03-07 10:{i // 100:02}:00\td{i}\t-60") for i in range(6000)])
+    plans = []
+
+    def publish(rows, parent, name):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return folders.publish(rows, parent, name)
+
+    monkeypatch.setattr(late, "publish", publish)
+    # The 60 arrival batches are small enough to be sent to all tasks, the 6,000 probes are not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    try:
+        OnTimeFeed(spark, root + "/late", "20 minutes").process_batch(spark.read.parquet(root + "/feed.parquet"), 0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plans[0].splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
+    assert spark.read.parquet(root + "/late/probes").count() == 6000
+
+
 @pytest.mark.parametrize("by, batches", [("seq", 2), ("batch_id", 1)])
 def test_halves_of_a_feed_land_in_files_of_bounded_size(spark, monkeypatch, by, batches):
     root = tempfile.mkdtemp(prefix="stream-")
